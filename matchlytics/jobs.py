@@ -12,8 +12,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchlytics.operators import careers as C
 from matchlytics.operators import enrich as E
+from matchlytics.operators import innings as I
+from matchlytics.operators import quality as Q
 from matchlytics.operators import reports as R
+from matchlytics.operators import teams as T
+from matchlytics.schemas import ALL_SCHEMAS
 from matchlytics.sources.tables import load_tables, read_table
 
 # Reference date that makes ``years_since_debut`` reproducible.
@@ -112,3 +117,159 @@ def dismissal_frequency_excluding(spark: SparkSession, base: str) -> DataFrame:
 
 def match_scorecard(spark: SparkSession, base: str) -> DataFrame:
     return R.match_scorecard(load_tables(spark, base))
+
+
+# ------------------------------------------------------------ player records
+
+
+def _deliveries(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "ball_by_ball")
+
+
+def player_career_batting(spark: SparkSession, base: str) -> DataFrame:
+    return C.player_career_batting(_deliveries(spark, base))
+
+
+def player_career_bowling(spark: SparkSession, base: str) -> DataFrame:
+    return C.player_career_bowling(_deliveries(spark, base))
+
+
+def season_top_scorers_ranked(spark: SparkSession, base: str) -> DataFrame:
+    return C.season_top_scorers_ranked(_deliveries(spark, base))
+
+
+def season_boundaries(spark: SparkSession, base: str) -> DataFrame:
+    return C.season_boundaries(_deliveries(spark, base))
+
+
+def season_summary(spark: SparkSession, base: str) -> DataFrame:
+    return C.season_summary(_deliveries(spark, base))
+
+
+def best_bowling_in_match(spark: SparkSession, base: str) -> DataFrame:
+    return C.best_bowling_in_match(_deliveries(spark, base))
+
+
+def bowler_batter_matchups(spark: SparkSession, base: str) -> DataFrame:
+    return C.bowler_batter_matchups(_deliveries(spark, base))
+
+
+def batter_rolling_form(spark: SparkSession, base: str) -> DataFrame:
+    return C.batter_rolling_form(_deliveries(spark, base))
+
+
+def batting_style_split(spark: SparkSession, base: str) -> DataFrame:
+    return C.batting_style_split(_deliveries(spark, base), read_table(spark, base, "player"))
+
+
+def phase_scoring(spark: SparkSession, base: str) -> DataFrame:
+    return C.phase_scoring(_deliveries(spark, base))
+
+
+def death_over_bowling(spark: SparkSession, base: str) -> DataFrame:
+    return C.death_over_bowling(_deliveries(spark, base))
+
+
+def extras_by_team_season(spark: SparkSession, base: str) -> DataFrame:
+    return C.extras_by_team_season(_deliveries(spark, base))
+
+
+def keeper_dismissals(spark: SparkSession, base: str) -> DataFrame:
+    return C.keeper_dismissals(_deliveries(spark, base))
+
+
+# -------------------------------------------------------------- team records
+
+
+def _matches(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "matches")
+
+
+def team_season_standings(spark: SparkSession, base: str) -> DataFrame:
+    return T.team_season_standings(_matches(spark, base))
+
+
+def head_to_head_records(spark: SparkSession, base: str) -> DataFrame:
+    return T.head_to_head_records(_matches(spark, base))
+
+
+def team_win_streaks(spark: SparkSession, base: str) -> DataFrame:
+    return T.team_win_streaks(_matches(spark, base))
+
+
+def venue_toss_decisions(spark: SparkSession, base: str) -> DataFrame:
+    return T.venue_toss_decisions(_matches(spark, base))
+
+
+def toss_decision_trends(spark: SparkSession, base: str) -> DataFrame:
+    return T.toss_decision_trends(_matches(spark, base))
+
+
+def venue_chasing_bias(spark: SparkSession, base: str) -> DataFrame:
+    return T.venue_chasing_bias(_matches(spark, base))
+
+
+def win_margin_bands_by_type(spark: SparkSession, base: str) -> DataFrame:
+    return T.win_margin_bands_by_type(_matches(spark, base))
+
+
+def match_innings_totals(spark: SparkSession, base: str) -> DataFrame:
+    return T.match_innings_totals(_deliveries(spark, base), _matches(spark, base))
+
+
+def squad_age_profile(spark: SparkSession, base: str) -> DataFrame:
+    return T.squad_age_profile(read_table(spark, base, "player_match"))
+
+
+def captain_records(spark: SparkSession, base: str) -> DataFrame:
+    return T.captain_records(read_table(spark, base, "player_match"))
+
+
+def player_of_match_awards(spark: SparkSession, base: str) -> DataFrame:
+    return T.player_of_match_awards(read_table(spark, base, "player_match"))
+
+
+def player_team_history(spark: SparkSession, base: str) -> DataFrame:
+    return T.player_team_history(read_table(spark, base, "player_match"))
+
+
+# ----------------------------------------------------------- innings sequence
+
+
+def over_by_over_progression(spark: SparkSession, base: str) -> DataFrame:
+    return I.over_by_over_progression(_deliveries(spark, base))
+
+
+def fall_of_wickets(spark: SparkSession, base: str) -> DataFrame:
+    return I.fall_of_wickets(_deliveries(spark, base))
+
+
+def batting_partnerships(spark: SparkSession, base: str) -> DataFrame:
+    return I.batting_partnerships(_deliveries(spark, base))
+
+
+# ------------------------------------------------------------------ validation
+
+
+def delivery_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    return Q.delivery_duplicates(_deliveries(spark, base))
+
+
+def orphan_references(spark: SparkSession, base: str) -> DataFrame:
+    return Q.orphan_references(load_tables(spark, base))
+
+
+def match_result_consistency(spark: SparkSession, base: str) -> DataFrame:
+    return Q.match_result_consistency(_matches(spark, base).dropDuplicates())
+
+
+def name_collisions(spark: SparkSession, base: str) -> DataFrame:
+    return Q.name_collisions(read_table(spark, base, "player"))
+
+
+def column_null_profile(spark: SparkSession, base: str) -> DataFrame:
+    return Q.column_null_profile({name: read_table(spark, base, name) for name in ALL_SCHEMAS})
+
+
+def team_name_conformance(spark: SparkSession, base: str) -> DataFrame:
+    return Q.team_name_conformance(_deliveries(spark, base), read_table(spark, base, "team"))
