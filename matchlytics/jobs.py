@@ -10,6 +10,8 @@ checkpoint folder, ``spark.checkpoint.dir``, unless given a location.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlytics.operators import careers as C
@@ -18,7 +20,10 @@ from matchlytics.operators import innings as I
 from matchlytics.operators import quality as Q
 from matchlytics.operators import reports as R
 from matchlytics.operators import teams as T
+from matchlytics.plans import league as L
 from matchlytics.schemas import ALL_SCHEMAS
+from matchlytics.session import fresh_location
+from matchlytics.sources.csv_files import cell_rejections
 from matchlytics.sources.tables import load_tables, read_table
 
 # Reference date that makes ``years_since_debut`` reproducible.
@@ -273,3 +278,33 @@ def column_null_profile(spark: SparkSession, base: str) -> DataFrame:
 
 def team_name_conformance(spark: SparkSession, base: str) -> DataFrame:
     return Q.team_name_conformance(_deliveries(spark, base), read_table(spark, base, "team"))
+
+
+# --------------------------------------------------------- raw files and sinks
+
+
+def csv_cell_rejections(spark: SparkSession, base: str) -> DataFrame:
+    return cell_rejections(read_table(spark, base, "match_csv_lines"))
+
+
+def _run_database() -> str:
+    return f"league_{uuid.uuid4().hex[:12]}"
+
+
+def publish_enriched_tables(spark: SparkSession, base: str) -> DataFrame:
+    out_root = fresh_location(spark, "publish")
+    return L.publish_enriched_tables(
+        spark, base, out_root, database=_run_database(), as_of=PINNED_AS_OF
+    )
+
+
+def session_reports(spark: SparkSession, base: str) -> DataFrame:
+    return L.session_reports(spark, base, as_of=PINNED_AS_OF)["season_batting_leaderboard"]
+
+
+def deduplicated_publish(spark: SparkSession, base: str) -> DataFrame:
+    return L.deduplicated_publish(spark, base, fresh_location(spark, "distinct"))
+
+
+def parquet_single_file_publish(spark: SparkSession, base: str) -> DataFrame:
+    return L.single_file_publish(spark, base, fresh_location(spark, "single_file"), as_of=PINNED_AS_OF)
