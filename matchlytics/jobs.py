@@ -21,10 +21,11 @@ from matchlytics.operators import quality as Q
 from matchlytics.operators import reports as R
 from matchlytics.operators import teams as T
 from matchlytics.plans import league as L
-from matchlytics.schemas import ALL_SCHEMAS
+from matchlytics.schemas import ALL_SCHEMAS, BALL_BY_BALL
 from matchlytics.session import fresh_location
 from matchlytics.sources.csv_files import cell_rejections
 from matchlytics.sources.tables import load_tables, read_table
+from matchlytics.streaming import live as S
 
 # Reference date that makes ``years_since_debut`` reproducible.
 PINNED_AS_OF = "2024-01-01"
@@ -308,3 +309,37 @@ def deduplicated_publish(spark: SparkSession, base: str) -> DataFrame:
 
 def parquet_single_file_publish(spark: SparkSession, base: str) -> DataFrame:
     return L.single_file_publish(spark, base, fresh_location(spark, "single_file"), as_of=PINNED_AS_OF)
+
+
+# ------------------------------------------------------------------- streaming
+
+
+def _stream_source(spark: SparkSession, base: str) -> DataFrame:
+    return S.read_deliveries_stream(spark, base, file_glob="ball_by_ball.parquet")
+
+
+def live_innings_scoreboard(spark: SparkSession, base: str) -> DataFrame:
+    root = fresh_location(spark, "live_scoreboard")
+    query = S.start_changelog(
+        S.innings_scoreboard(_stream_source(spark, base)), f"{root}/sink", f"{root}/checkpoint"
+    )
+    S.run_until_caught_up(query)
+    return S.latest_by_key(spark, f"{root}/sink", ["match_id", "innings_no"])
+
+
+def live_dismissal_counts(spark: SparkSession, base: str) -> DataFrame:
+    root = fresh_location(spark, "live_dismissals")
+    query = S.start_changelog(
+        S.dismissal_counts(_stream_source(spark, base)), f"{root}/sink", f"{root}/checkpoint"
+    )
+    S.run_until_caught_up(query)
+    return S.latest_by_key(spark, f"{root}/sink", ["out_type"])
+
+
+def live_delivery_dedup(spark: SparkSession, base: str) -> DataFrame:
+    root = fresh_location(spark, "live_dedup")
+    query = S.start_append(
+        S.distinct_deliveries_stream(_stream_source(spark, base)), f"{root}/sink", f"{root}/checkpoint"
+    )
+    S.run_until_caught_up(query)
+    return spark.read.schema(BALL_BY_BALL).parquet(f"{root}/sink")
