@@ -14,10 +14,14 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchlytics.operators import approx as A
 from matchlytics.operators import careers as C
 from matchlytics.operators import enrich as E
+from matchlytics.operators import graph as G
 from matchlytics.operators import innings as I
+from matchlytics.operators import models as M
 from matchlytics.operators import quality as Q
+from matchlytics.operators import ratings as RT
 from matchlytics.operators import reports as R
 from matchlytics.operators import teams as T
 from matchlytics.plans import league as L
@@ -343,3 +347,38 @@ def live_delivery_dedup(spark: SparkSession, base: str) -> DataFrame:
     )
     S.run_until_caught_up(query)
     return spark.read.schema(BALL_BY_BALL).parquet(f"{root}/sink")
+
+
+# ------------------------------------------------- sketches, graphs and models
+
+
+def approx_distinct_batters_by_venue(spark: SparkSession, base: str) -> DataFrame:
+    return A.approx_distinct_batters_by_venue(_deliveries(spark, base), _matches(spark, base))
+
+
+def approx_innings_total_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    return A.approx_innings_total_quantiles(_deliveries(spark, base))
+
+
+def approx_frequent_strikers(spark: SparkSession, base: str) -> DataFrame:
+    return A.approx_frequent_strikers(_deliveries(spark, base))
+
+
+def dismissal_network_rank(spark: SparkSession, base: str) -> DataFrame:
+    return G.dismissal_network_rank(spark, _deliveries(spark, base))
+
+
+def team_elo_ratings(spark: SparkSession, base: str) -> DataFrame:
+    return RT.team_elo_ratings(spark, _matches(spark, base))
+
+
+def match_win_probability(spark: SparkSession, base: str) -> DataFrame:
+    return M.match_win_probability(_matches(spark, base), _deliveries(spark, base))
+
+
+def first_innings_total_forecast(spark: SparkSession, base: str) -> DataFrame:
+    return M.first_innings_total_forecast(_deliveries(spark, base))
+
+
+def player_role_clusters(spark: SparkSession, base: str) -> DataFrame:
+    return M.player_role_clusters(_deliveries(spark, base), read_table(spark, base, "player"))
