@@ -12,14 +12,32 @@ import duckdb
 SOURCE_TABLES = ("ball_by_ball", "matches", "player", "player_match", "team", "match_csv_lines")
 
 
-def duckdb_rows(base: str, sql: str) -> tuple[list[str], list[tuple]]:
+# DuckDB result types and the Spark types that must stand in for them.
+SPARK_TYPE_OF = {
+    "BIGINT": "bigint",
+    "INTEGER": "int",
+    "DOUBLE": "double",
+    "VARCHAR": "string",
+    "DATE": "date",
+    "BOOLEAN": "boolean",
+    "DECIMAL(10,2)": "decimal(10,2)",
+    "BIGINT[]": "array<bigint>",
+    "VARCHAR[]": "array<string>",
+}
+
+
+def duckdb_result(base: str, sql: str) -> tuple[list[str], list[str], list[tuple]]:
     con = duckdb.connect()
     for name in SOURCE_TABLES:
         path = os.path.join(base, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    cur = con.execute(sql)
-    cols = [d[0] for d in cur.description]
-    return cols, cur.fetchall()
+    rel = con.sql(sql)
+    return rel.columns, [str(t) for t in rel.types], rel.fetchall()
+
+
+def duckdb_rows(base: str, sql: str) -> tuple[list[str], list[tuple]]:
+    cols, _, rows = duckdb_result(base, sql)
+    return cols, rows
 
 
 def _norm(v):
@@ -50,8 +68,10 @@ def normalized(rows) -> list[tuple]:
 
 def assert_same_rows(df, base: str, sql: str) -> None:
     """The Spark frame and the DuckDB statement return the same columns and multiset of rows."""
-    cols, expected = duckdb_rows(base, sql)
+    cols, types, expected = duckdb_result(base, sql)
     assert df.columns == cols, (df.columns, cols)
+    spark_types = [f.dataType.simpleString() for f in df.schema.fields]
+    assert spark_types == [SPARK_TYPE_OF.get(t, t) for t in types], (spark_types, types)
     got = normalized(tuple(r) for r in df.collect())
     want = normalized(expected)
     assert len(got) == len(want), (len(got), len(want))
