@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from matchlytics.functions.blocks import BLOCK, ordered_blocks
 from matchlytics.functions.columns import (
     count_true,
     distinct_deliveries,
@@ -319,24 +320,52 @@ FROM m
 """
 
 
-def batter_rolling_form(ball_by_ball: DataFrame, span: int = 5) -> DataFrame:
+def batter_rolling_form(ball_by_ball: DataFrame, span: int = 5, blocks: int | None = None) -> DataFrame:
     """Each striker's runs per match and the mean over that match and the ``span - 1`` before it.
 
-    The window runs over one row per striker and match (deliveries are
-    summed per match first), ordered by date then match id.
+    Deliveries are summed per striker and match first.  The per-match rows
+    are then cut into ordered blocks (:func:`ordered_blocks`), so a striker
+    who played a large share of all matches spans several tasks instead of
+    filling one.  Each block borrows the last ``span - 1`` rows of the
+    striker's preceding blocks (found with a window over the small table of
+    blocks per striker), and the moving mean runs per (striker, block).
     """
     d = distinct_deliveries(ball_by_ball, ["striker", "match_date", "runs_scored"])
     per_match = d.groupBy("striker", "match_id").agg(
         F.max("match_date").alias("match_date"),
         F.sum(nz("runs_scored")).alias("match_runs"),
     )
+    order = [F.asc_nulls_first("match_date"), F.asc("match_id")]
+    cut = ordered_blocks(per_match, "striker", order, blocks)
+    back = span - 1
+    last_first = Window.partitionBy("striker", BLOCK).orderBy(
+        F.desc_nulls_last("match_date"), F.desc("match_id")
+    )
+    tails = (
+        cut.withColumn("_r", F.row_number().over(last_first))
+        .where(F.col("_r") <= back)
+        .select("striker", F.col(BLOCK).alias("_from"), "match_id", "match_date", "match_runs")
+    )
+    earlier = Window.partitionBy("striker").orderBy(BLOCK).rowsBetween(-back, -1)
+    sources = (
+        cut.select("striker", BLOCK)
+        .distinct()
+        .withColumn("_froms", F.collect_list(BLOCK).over(earlier))
+        .select("striker", BLOCK, F.explode("_froms").alias("_from"))
+    )
+    borrowed = sources.join(tails, ["striker", "_from"]).select(
+        "striker", BLOCK, "match_id", "match_date", "match_runs", F.lit(True).alias("_borrowed")
+    )
+    rows = cut.withColumn("_borrowed", F.lit(False)).unionByName(borrowed)
     w = (
-        Window.partitionBy("striker")
-        .orderBy(F.asc_nulls_first("match_date"), F.asc("match_id"))
-        .rowsBetween(-(span - 1), Window.currentRow)
+        Window.partitionBy("striker", BLOCK)
+        .orderBy(*order)
+        .rowsBetween(-back, Window.currentRow)
     )
-    return per_match.select(
-        "striker", "match_id", "match_date", "match_runs", F.avg("match_runs").over(w).alias(f"form_{span}")
+    return (
+        rows.withColumn(f"form_{span}", F.avg("match_runs").over(w))
+        .where(~F.col("_borrowed"))
+        .select("striker", "match_id", "match_date", "match_runs", f"form_{span}")
     )
 
 

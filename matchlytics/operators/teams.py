@@ -8,9 +8,11 @@ array, so the table is scanned once rather than unioned with itself.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from matchlytics.functions.blocks import BLOCK, ordered_blocks
 from matchlytics.functions.columns import (
     distinct_deliveries,
     safe_ratio,
@@ -129,33 +131,59 @@ SELECT team, CAST(max(n) AS INTEGER) AS longest_streak FROM (
 """
 
 
-def team_win_streaks(matches: DataFrame) -> DataFrame:
+def _combine_streaks(blocks: pd.DataFrame) -> pd.DataFrame:
+    """Fold one team's block summaries, in block order, into its longest winning run."""
+    best = run = 0
+    for row in blocks.sort_values("_block").itertuples(index=False):
+        if row.losses == 0:
+            run += row.n
+            best = max(best, run)
+        else:
+            best = max(best, run + row.prefix, row.best)
+            run = row.suffix
+    return pd.DataFrame({"team": [blocks["team"].iloc[0]], "longest_streak": [int(best)]})
+
+
+def team_win_streaks(matches: DataFrame, blocks: int | None = None) -> DataFrame:
     """Longest run of consecutive wins per team, in date then match-id order.
 
-    Gaps and islands: a running count of non-wins labels each run of wins,
-    and the longest run is the largest count per label.
+    Each team's matches are cut into ordered blocks (:func:`ordered_blocks`),
+    so a team that played a large share of all matches spans several tasks.
+    Within a block, a running count of non-wins labels the runs of wins
+    (gaps and islands), giving the block's leading run, trailing run, best
+    run and whether it holds only wins.  Those summaries, a handful per team
+    and block, are folded in block order per team to join runs that cross
+    block boundaries.
     """
     m = matches.dropDuplicates().where(
         F.col("match_date").isNotNull() & F.col("match_winner").isNotNull()
     )
     sides = _sides(m, "match_id", "match_date", "match_winner").where(F.col("team").isNotNull())
+    games = sides.select("team", "match_date", "match_id", _won("team").alias("won"))
+    order = [F.asc("match_date"), F.asc("match_id")]
+    cut = ordered_blocks(games, "team", order, blocks)
     w = (
-        Window.partitionBy("team")
-        .orderBy("match_date", "match_id")
+        Window.partitionBy("team", BLOCK)
+        .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    won = _won("team")
-    runs = sides.select(
-        "team",
-        won.alias("won"),
-        F.sum(F.when(won, 0).otherwise(1)).over(w).alias("run_id"),
+    labelled = cut.withColumn("run_id", F.sum(F.when(F.col("won"), 0).otherwise(1)).over(w))
+    runs = labelled.groupBy("team", BLOCK, "run_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if("won").alias("wins")
     )
-    return (
-        runs.groupBy("team", "run_id")
-        .agg(F.count_if("won").alias("n"))
-        .groupBy("team")
-        .agg(F.max("n").cast("int").alias("longest_streak"))
+    summary = runs.groupBy("team", BLOCK).agg(
+        F.sum("rows").alias("n"),
+        F.max("run_id").alias("losses"),
+        F.coalesce(F.sum(F.when(F.col("run_id") == 0, F.col("wins"))), F.lit(0)).alias("prefix"),
+        F.max_by("wins", "run_id").alias("suffix"),
+        F.max("wins").alias("best"),
     )
+    folded = summary.select(
+        "team",
+        F.col(BLOCK).cast("int").alias(BLOCK),
+        *(F.col(c).cast("long").alias(c) for c in ("n", "losses", "prefix", "suffix", "best")),
+    ).groupBy("team").applyInPandas(_combine_streaks, "team string, longest_streak int")
+    return folded
 
 
 # ----------------------------------------------------------------------- toss
