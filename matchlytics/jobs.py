@@ -22,6 +22,7 @@ from matchlytics.operators import innings as I
 from matchlytics.operators import models as M
 from matchlytics.operators import quality as Q
 from matchlytics.operators import ratings as RT
+from matchlytics.operators import records as REC
 from matchlytics.operators import reports as R
 from matchlytics.operators import teams as T
 from matchlytics.plans import league as L
@@ -382,3 +383,18 @@ def first_innings_total_forecast(spark: SparkSession, base: str) -> DataFrame:
 
 def player_role_clusters(spark: SparkSession, base: str) -> DataFrame:
     return M.player_role_clusters(_deliveries(spark, base), read_table(spark, base, "player"))
+
+
+# --------------------------------------------------------------- innings records
+
+
+def highest_partnerships_by_wicket(spark: SparkSession, base: str) -> DataFrame:
+    return REC.highest_partnerships_by_wicket(_deliveries(spark, base))
+
+
+def bowler_spells(spark: SparkSession, base: str) -> DataFrame:
+    return REC.bowler_spells(_deliveries(spark, base))
+
+
+def chase_progress(spark: SparkSession, base: str) -> DataFrame:
+    return REC.chase_progress(_deliveries(spark, base))
