@@ -55,6 +55,50 @@ def enrich_player_match(spark: SparkSession, base: str) -> DataFrame:
     return E.enrich_player_match(read_table(spark, base, "player_match"), as_of=PINNED_AS_OF)
 
 
+def legal_deliveries(spark: SparkSession, base: str) -> DataFrame:
+    return E.legal_deliveries(read_table(spark, base, "ball_by_ball"))
+
+
+def running_total_runs(spark: SparkSession, base: str) -> DataFrame:
+    return E.running_total_runs(E.legal_deliveries(read_table(spark, base, "ball_by_ball")))
+
+
+def high_impact_deliveries(spark: SparkSession, base: str) -> DataFrame:
+    return E.high_impact_deliveries(running_total_runs(spark, base))
+
+
+def match_date_parts(spark: SparkSession, base: str) -> DataFrame:
+    return E.match_date_parts(read_table(spark, base, "matches"))
+
+
+def win_margin_category(spark: SparkSession, base: str) -> DataFrame:
+    return E.win_margin_category(read_table(spark, base, "matches"))
+
+
+def toss_match_winner(spark: SparkSession, base: str) -> DataFrame:
+    return E.toss_match_winner(read_table(spark, base, "matches"))
+
+
+def normalize_player_names(spark: SparkSession, base: str) -> DataFrame:
+    return E.normalize_player_names(read_table(spark, base, "player"))
+
+
+def fill_player_defaults(spark: SparkSession, base: str) -> DataFrame:
+    return E.fill_player_defaults(read_table(spark, base, "player"))
+
+
+def batting_style(spark: SparkSession, base: str) -> DataFrame:
+    return E.batting_style(E.fill_player_defaults(read_table(spark, base, "player")))
+
+
+def veteran_status(spark: SparkSession, base: str) -> DataFrame:
+    return E.veteran_status(read_table(spark, base, "player_match"))
+
+
+def years_since_debut(spark: SparkSession, base: str) -> DataFrame:
+    return E.years_since_debut(read_table(spark, base, "player_match"), as_of=PINNED_AS_OF)
+
+
 def innings_totals(spark: SparkSession, base: str) -> DataFrame:
     return E.innings_totals(E.legal_deliveries(read_table(spark, base, "ball_by_ball")))
 
