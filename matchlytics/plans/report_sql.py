@@ -125,7 +125,9 @@ per_team AS (
   GROUP BY r.match_id, m.match_date, t.team_name, r.player_id
 )
 SELECT x.match_id, x.match_date, x.team_batting, p.player_name, SUM(x.runs) AS total_runs
-FROM per_team x JOIN {player} p ON x.player_id = p.player_id
+FROM per_team x
+JOIN (SELECT * FROM {player} WHERE player_id IN (SELECT player_id FROM per_key)) p
+  ON x.player_id = p.player_id
 GROUP BY x.match_id, x.match_date, x.team_batting, p.player_name
 ORDER BY total_runs DESC, x.match_id, x.team_batting, p.player_name
 """
