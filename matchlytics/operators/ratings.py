@@ -13,6 +13,7 @@ the driver between jobs is the small ratings table.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,10 +73,16 @@ def team_elo_ratings(
     k: float = 20.0,
     initial: float = 1500.0,
     partitions: int | None = None,
+    rows_per_partition: int = 1_000_000,
 ) -> DataFrame:
-    """Final Elo rating and number of rated matches per team."""
+    """Final Elo rating and number of rated matches per team.
+
+    The replay is sequential by nature; ``rows_per_partition`` sets how many
+    matches one job folds (and so one task holds at a time), which fixes the
+    number of jobs at the number of matches divided by it.
+    """
     games = decided_matches(matches)
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = partitions or max(1, math.ceil(games.count() / rows_per_partition))
     ordered = (
         games.repartitionByRange(parts, "match_date", "match_id")
         .sortWithinPartitions("match_date", "match_id")
