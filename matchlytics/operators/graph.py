@@ -9,6 +9,8 @@ checkpoint folder) every few iterations, and convergence is tested there.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +34,7 @@ def pagerank(
     tolerance: float = 1e-10,
     max_iterations: int = 500,
     steps_per_checkpoint: int = 3,
+    edges_per_partition: int = 1_000_000,
 ) -> DataFrame:
     """PageRank of a weighted directed graph given as ``src, dst, w`` (ranks sum to 1).
 
@@ -47,16 +50,20 @@ def pagerank(
     checkpoint interval is below ``tolerance``.
     """
     ensure_rdd_checkpoint_dir(spark)
+    edges = edges.checkpoint()
+    parts = max(1, math.ceil(edges.count() / edges_per_partition))
     out_weight = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
     transitions = (
         edges.join(out_weight, "src")
         .select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
+        .repartition(parts, "src")
         .checkpoint()
     )
     nodes = (
         edges.select(F.col("src").alias("id"))
         .union(edges.select(F.col("dst").alias("id")))
         .distinct()
+        .repartition(parts, "id")
         .checkpoint()
     )
     n = nodes.agg(F.count(F.lit(1)).cast("double")).scalar()
@@ -81,7 +88,7 @@ def pagerank(
         updated = y
         for _ in range(steps_per_checkpoint):
             updated = step(updated)
-        updated = updated.checkpoint()
+        updated = updated.repartition(parts, "id").checkpoint()
         change = (
             normalised(updated)
             .join(normalised(y).withColumnRenamed("rank", "previous"), "id")
