@@ -1,8 +1,8 @@
 """Declared schemas of the league's source tables.
 
-Every column is nullable and columns bind by position, so the order here is
-part of the contract with the raw exports (CSV files carry header names that
-differ in case and are ignored).  Player, match and appearance ids are 64-bit.
+Every column is nullable and columns bind by position, so the order here
+matters: raw CSV exports carry header names that differ in case, and those
+names are ignored.  Player, match and appearance ids are 64-bit.
 """
 
 from __future__ import annotations
