@@ -225,6 +225,10 @@ def death_over_bowling(spark: SparkSession, base: str) -> DataFrame:
     return C.death_over_bowling(_deliveries(spark, base))
 
 
+def death_over_batting(spark: SparkSession, base: str) -> DataFrame:
+    return C.death_over_batting(_deliveries(spark, base))
+
+
 def extras_by_team_season(spark: SparkSession, base: str) -> DataFrame:
     return C.extras_by_team_season(_deliveries(spark, base))
 

@@ -504,6 +504,51 @@ def death_over_bowling(ball_by_ball: DataFrame, first_over: int = 16, last_over:
     )
 
 
+DEATH_OVER_BATTING_SQL = """
+WITH d AS (
+  SELECT DISTINCT ON (match_id, innings_no, over_id, ball_id)
+         match_id, innings_no, over_id, ball_id, season, striker, runs_scored, wides, player_out
+  FROM ball_by_ball
+  WHERE innings_no IN (1, 2) AND over_id BETWEEN 16 AND 20
+),
+a AS (
+  SELECT season, striker,
+         count(*) FILTER (WHERE coalesce(wides = 0, true)) AS balls,
+         CAST(sum(coalesce(runs_scored, 0)) AS BIGINT) AS runs,
+         count(*) FILTER (WHERE runs_scored = 4) AS fours,
+         count(*) FILTER (WHERE runs_scored = 6) AS sixes,
+         count(*) FILTER (WHERE player_out = striker) AS dismissals
+  FROM d GROUP BY season, striker
+)
+SELECT season, striker, balls, runs, fours, sixes, dismissals,
+       CASE WHEN balls <> 0 THEN 100.0 * runs / balls END AS strike_rate
+FROM a
+"""
+
+
+def death_over_batting(ball_by_ball: DataFrame, first_over: int = 16, last_over: int = 20) -> DataFrame:
+    """Batting in the death overs per striker and season: balls faced, runs, boundaries, outs, strike rate.
+
+    Balls faced exclude wides only; a dismissal is a delivery whose
+    ``player_out`` is the striker.
+    """
+    rows = ball_by_ball.where(
+        F.col("innings_no").isin(1, 2) & F.col("over_id").between(first_over, last_over)
+    )
+    d = distinct_deliveries(rows, ["season", "striker", "runs_scored", "wides", "player_out"])
+    return (
+        d.groupBy("season", "striker")
+        .agg(
+            F.count_if(_faced()).alias("balls"),
+            F.sum(nz("runs_scored")).alias("runs"),
+            F.count_if(F.col("runs_scored") == 4).alias("fours"),
+            F.count_if(F.col("runs_scored") == 6).alias("sixes"),
+            F.count_if(F.col("player_out") == F.col("striker")).alias("dismissals"),
+        )
+        .withColumn("strike_rate", safe_ratio("runs", "balls", 100.0))
+    )
+
+
 EXTRAS_BY_TEAM_SEASON_SQL = """
 WITH d AS (
   SELECT DISTINCT ON (match_id, innings_no, over_id, ball_id)
