@@ -102,3 +102,16 @@ def test_deduplicated_publish_removes_exact_copies(spark, sf001, tmp_path):
     assert out["ball_by_ball"] == (b.count(), b.select("match_id", "innings_no", "over_id", "ball_id").distinct().count())
     m = read_table(spark, sf001, "matches")
     assert out["matches"] == (m.count(), m.select("match_sk").distinct().count())
+
+
+def test_session_reports_equal_reports_over_published_tables(spark, sf0001, tmp_path):
+    from matchlytics.plans.report_sql import SESSION_REPORTS, run_reports
+
+    database = f"league_{uuid.uuid4().hex[:10]}"
+    L.publish_enriched_tables(spark, sf0001, str(tmp_path), database, "2024-01-01").collect()
+    published = run_reports(
+        spark, SESSION_REPORTS, {name: L.managed_table(database, name) for name in L.SOURCE_NAMES}
+    )
+    in_session = L.session_reports(spark, sf0001, as_of="2024-01-01")
+    for key, df in in_session.items():
+        assert sorted(map(tuple, df.collect()), key=repr) == sorted(map(tuple, published[key].collect()), key=repr)
