@@ -6,8 +6,10 @@ rows, keeping earlier columns) and as a create-once external table, runs the
 eight reports over the managed tables and writes their results.  The
 enrichment is computed once per table: the managed and external copies are
 filled from the Parquet folder just written, which also cuts the lineage.
-Every step is idempotent, so a run stopped part way is finished by running
-the job again, in the same session or a new one.
+The five tables are published concurrently, as are the report writes, so
+small tables do not wait behind the fact table.  Every step is idempotent,
+so a run stopped part way is finished by running the job again, in the same
+session or a new one.
 
 ``session_reports`` enriches the tables lazily, exposes them to SQL under
 their source names and plans the seven session reports; nothing is written.
@@ -16,6 +18,7 @@ their source names and plans the seven session reports; nothing is written.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -96,14 +99,30 @@ def publish_enriched_tables(
     """Enrich and publish the five tables, run the eight reports, and return the published counts."""
     enriched = enrich(tables or load_tables(spark, base), as_of=as_of)
     ensure_database(spark, database, out_root)
-    for name, df in enriched.as_dict().items():
-        publish_table(spark, name, df, out_root, database)
+    _run_concurrently(
+        lambda item: publish_table(spark, item[0], item[1], out_root, database),
+        list(enriched.as_dict().items()),
+    )
     names = {name: managed_table(database, name) for name in SOURCE_NAMES}
-    for key, report in run_reports(spark, PUBLISHED_REPORTS, names).items():
-        write_parquet(report, f"{out_root}/reports/{key}")
+    reports = run_reports(spark, PUBLISHED_REPORTS, names)
+    _run_concurrently(
+        lambda item: write_parquet(item[1], f"{out_root}/reports/{item[0]}"), list(reports.items())
+    )
     return published_counts(spark, out_root, database)
 
 
+def _run_concurrently(step, items: list) -> None:
+    """Run independent ``step(item)`` calls as concurrent Spark jobs; re-raise the first failure.
+
+    Each table's own writes stay in order inside its call, so a failure
+    leaves every object either untouched, complete, or about to be replaced
+    by the next run.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(items))) as pool:
+        for future in [pool.submit(step, item) for item in items]:
+            future.result()
+
+
 def session_reports(
     spark: SparkSession, base: str, as_of: dt.date | str | None = None
 ) -> dict[str, DataFrame]:
