@@ -38,8 +38,12 @@ def test_dismissal_counts_sum_to_legal_rows_with_a_dismissal_text(tables):
 
 def test_all_deliveries_leaderboard_dominates_the_legal_one(tables):
     legal = R.season_batting_leaderboard(tables).withColumnRenamed("total_runs", "legal")
-    every = R.season_batting_all_deliveries(tables).withColumnRenamed("total_runs", "every")
-    joined = legal.join(every, ["player_name", "season_year"], "left")
+    every = R.season_batting_all_deliveries(tables).select(
+        F.col("player_name").alias("name"), F.col("season_year").alias("season"), F.col("total_runs").alias("every")
+    )
+    # NULL names form one group, so the match must be null-safe.
+    on = legal["player_name"].eqNullSafe(every["name"]) & (legal["season_year"] == every["season"])
+    joined = legal.join(every, on, "left")
     assert joined.where(F.coalesce(F.col("every"), F.lit(0)) < F.coalesce(F.col("legal"), F.lit(0))).count() == 0
 
 
