@@ -72,8 +72,3 @@ def distinct_deliveries(ball_by_ball: DataFrame, columns: list[str]) -> DataFram
     """
     keep = list(dict.fromkeys(DELIVERY_GRAIN + list(columns)))
     return ball_by_ball.select(*keep).dropDuplicates(DELIVERY_GRAIN)
-
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Exact repeated rows once (NULL equal to NULL)."""
-    return df.dropDuplicates()

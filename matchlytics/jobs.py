@@ -276,6 +276,10 @@ def match_innings_totals(spark: SparkSession, base: str) -> DataFrame:
     return T.match_innings_totals(_deliveries(spark, base), _matches(spark, base))
 
 
+def venue_par_scores(spark: SparkSession, base: str) -> DataFrame:
+    return T.venue_par_scores(_deliveries(spark, base), _matches(spark, base))
+
+
 def squad_age_profile(spark: SparkSession, base: str) -> DataFrame:
     return T.squad_age_profile(read_table(spark, base, "player_match"))
 

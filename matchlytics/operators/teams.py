@@ -357,6 +357,45 @@ def match_innings_totals(ball_by_ball: DataFrame, matches: DataFrame) -> DataFra
     )
 
 
+VENUE_PAR_SCORES_SQL = """
+WITH d AS (
+  SELECT DISTINCT ON (match_id, innings_no, over_id, ball_id)
+         match_id, innings_no, over_id, ball_id, runs_scored, extra_runs
+  FROM ball_by_ball WHERE innings_no = 1
+),
+t AS (
+  SELECT match_id, CAST(sum(coalesce(runs_scored, 0) + coalesce(extra_runs, 0)) AS BIGINT) AS total
+  FROM d GROUP BY match_id
+),
+m AS (SELECT DISTINCT match_id, venue_name, season_year FROM matches)
+SELECT m.venue_name, m.season_year, count(*) AS innings, avg(t.total) AS par_score,
+       max(t.total) AS highest, min(t.total) AS lowest
+FROM t JOIN m ON t.match_id = m.match_id
+GROUP BY m.venue_name, m.season_year
+"""
+
+
+def venue_par_scores(ball_by_ball: DataFrame, matches: DataFrame) -> DataFrame:
+    """First-innings totals (with extras) per venue and season: count, mean (the par), highest, lowest.
+
+    Deliveries collapse to one total per match before meeting the matches
+    table, whose distinct (match, venue, season) rows give the venue.
+    """
+    d = distinct_deliveries(ball_by_ball.where(F.col("innings_no") == 1), ["runs_scored", "extra_runs"])
+    totals = d.groupBy("match_id").agg(F.sum(total_runs_with_extras()).alias("total"))
+    venues = matches.select("match_id", "venue_name", "season_year").distinct()
+    return (
+        totals.join(venues, "match_id")
+        .groupBy("venue_name", "season_year")
+        .agg(
+            F.count(F.lit(1)).alias("innings"),
+            F.avg("total").alias("par_score"),
+            F.max("total").alias("highest"),
+            F.min("total").alias("lowest"),
+        )
+    )
+
+
 # ---------------------------------------------------------------- appearances
 
 SQUAD_AGE_PROFILE_SQL = """
