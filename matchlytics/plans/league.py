@@ -59,12 +59,19 @@ def ensure_database(spark: SparkSession, database: str, out_root: str) -> None:
 
 
 def publish_table(
-    spark: SparkSession, name: str, enriched: DataFrame, out_root: str, database: str
+    spark: SparkSession,
+    name: str,
+    enriched: DataFrame,
+    out_root: str,
+    database: str,
+    partition_by: list[str] | None = None,
 ) -> None:
-    """Write one enriched table to its three sinks."""
+    """Write one enriched table to its three sinks (Parquet and managed copies optionally partitioned)."""
     folder = parquet_folder(out_root, name)
-    write_parquet(enriched, folder)
-    publish_managed(spark, spark.read.parquet(folder), managed_table(database, name))
+    write_parquet(enriched, folder, partition_by=partition_by)
+    publish_managed(
+        spark, spark.read.parquet(folder), managed_table(database, name), partition_by=partition_by
+    )
     stored = spark.sql(f"SELECT * FROM parquet.`{folder}`")
     create_external_once(spark, external_table(database, name), external_location(out_root, name), stored)
     refresh_table(spark, external_table(database, name))
@@ -95,12 +102,18 @@ def publish_enriched_tables(
     database: str = "league",
     as_of: dt.date | str | None = None,
     tables: Tables | None = None,
+    partition_by: dict[str, list[str]] | None = None,
 ) -> DataFrame:
-    """Enrich and publish the five tables, run the eight reports, and return the published counts."""
+    """Enrich and publish the five tables, run the eight reports, and return the published counts.
+
+    ``partition_by`` maps a table name to the columns its Parquet folder and
+    managed table are partitioned by, e.g. ``{"ball_by_ball": ["season"]}``.
+    """
     enriched = enrich(tables or load_tables(spark, base), as_of=as_of)
     ensure_database(spark, database, out_root)
+    layout = partition_by or {}
     _run_concurrently(
-        lambda item: publish_table(spark, item[0], item[1], out_root, database),
+        lambda item: publish_table(spark, item[0], item[1], out_root, database, layout.get(item[0])),
         list(enriched.as_dict().items()),
     )
     names = {name: managed_table(database, name) for name in SOURCE_NAMES}

@@ -23,6 +23,7 @@ Three sinks, each safe to rerun after a stop part way:
 from __future__ import annotations
 
 import contextlib
+import threading
 import uuid
 from collections.abc import Iterator
 
@@ -80,15 +81,31 @@ def write_parquet(
 # ------------------------------------------------------------ managed tables
 
 
+_leftover_lock = threading.Lock()
+_leftover_users = 0
+_leftover_before = "false"
+
+
 @contextlib.contextmanager
 def _allow_leftover_location(spark: SparkSession) -> Iterator[None]:
-    """Let an overwrite reuse the folder of a managed table the catalog has forgotten."""
-    before = spark.conf.get(ALLOW_NON_EMPTY_LOCATION, "false")
-    spark.conf.set(ALLOW_NON_EMPTY_LOCATION, "true")
+    """Let an overwrite reuse the folder of a managed table the catalog has forgotten.
+
+    Publishes may run concurrently, so the setting is switched on by the
+    first user and restored by the last one.
+    """
+    global _leftover_users, _leftover_before
+    with _leftover_lock:
+        if _leftover_users == 0:
+            _leftover_before = spark.conf.get(ALLOW_NON_EMPTY_LOCATION, "false")
+            spark.conf.set(ALLOW_NON_EMPTY_LOCATION, "true")
+        _leftover_users += 1
     try:
         yield
     finally:
-        spark.conf.set(ALLOW_NON_EMPTY_LOCATION, before)
+        with _leftover_lock:
+            _leftover_users -= 1
+            if _leftover_users == 0:
+                spark.conf.set(ALLOW_NON_EMPTY_LOCATION, _leftover_before)
 
 
 def merged_frame(old_schema, df: DataFrame) -> DataFrame:
@@ -114,19 +131,29 @@ def merged_frame(old_schema, df: DataFrame) -> DataFrame:
 
 
 def publish_managed(
-    spark: SparkSession, df: DataFrame, table: str, fmt: str = "parquet", keep_columns: bool = True
+    spark: SparkSession,
+    df: DataFrame,
+    table: str,
+    fmt: str = "parquet",
+    keep_columns: bool = True,
+    partition_by: list[str] | None = None,
 ) -> None:
     """Replace the rows of managed table ``table`` with ``df``.
 
     With ``keep_columns`` (the default), columns of the existing table that
     ``df`` lacks stay, filled with NULL, and new columns are appended; only
-    the existing table's schema is read, never its rows.
+    the existing table's schema is read, never its rows.  ``partition_by``
+    lays the table out in folders by those columns, so filters on them skip
+    whole folders.
     """
     out = df
     if keep_columns and spark.catalog.tableExists(table):
         out = merged_frame(spark.table(table).schema, df)
+    writer = out.write.mode("overwrite").format(fmt)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     with _allow_leftover_location(spark):
-        out.write.mode("overwrite").format(fmt).saveAsTable(table)
+        writer.saveAsTable(table)
 
 
 # ----------------------------------------------------------- external tables

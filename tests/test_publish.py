@@ -115,3 +115,16 @@ def test_session_reports_equal_reports_over_published_tables(spark, sf0001, tmp_
     in_session = L.session_reports(spark, sf0001, as_of="2024-01-01")
     for key, df in in_session.items():
         assert sorted(map(tuple, df.collect()), key=repr) == sorted(map(tuple, published[key].collect()), key=repr)
+
+
+def test_partitioned_publish_prunes_by_season(spark, sf0001, tmp_path):
+    database = f"league_{uuid.uuid4().hex[:10]}"
+    counts = L.publish_enriched_tables(
+        spark, sf0001, str(tmp_path), database, "2024-01-01", partition_by={"ball_by_ball": ["season"]}
+    ).collect()
+    legal = read_table(spark, sf0001, "ball_by_ball").where("wides = 0 AND noballs = 0").count()
+    assert {r.row_count for r in counts if r.table_name == "ball_by_ball"} == {legal}
+    assert any(p.startswith("season=") for p in os.listdir(tmp_path / "parquet" / "ball_by_ball"))
+    managed = spark.table(L.managed_table(database, "ball_by_ball")).where("season = 2010")
+    plan = managed._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(season" in plan
