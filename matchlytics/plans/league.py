@@ -18,6 +18,7 @@ their source names and plans the seven session reports; nothing is written.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -55,7 +56,16 @@ def external_location(out_root: str, name: str) -> str:
 
 
 def ensure_database(spark: SparkSession, database: str, out_root: str) -> None:
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{out_root}/managed'")
+    """Create ``database`` for the managed tables unless the catalog already has it.
+
+    A new database gets a fresh folder under ``out_root``.  Spark refuses to
+    create a managed table over a non-empty folder, so a catalog that has
+    forgotten an earlier run (a new session on an in-memory catalog) must
+    not meet that run's table folders; a catalog that remembers keeps its
+    database, and its tables are overwritten in place.
+    """
+    location = f"{out_root}/managed/{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
 
 
 def publish_table(

@@ -128,3 +128,12 @@ def test_partitioned_publish_prunes_by_season(spark, sf0001, tmp_path):
     managed = spark.table(L.managed_table(database, "ball_by_ball")).where("season = 2010")
     plan = managed._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(season" in plan
+
+
+def test_rerun_with_a_catalog_that_forgot_everything(spark, sf0001, tmp_path):
+    # A second database name over the same output stands for a new session on an
+    # in-memory catalog: no table of the first run is known, but all its files remain.
+    first = L.publish_enriched_tables(spark, sf0001, str(tmp_path), f"a_{uuid.uuid4().hex[:8]}", "2024-01-01")
+    first_rows = sorted(map(tuple, first.collect()))
+    second = L.publish_enriched_tables(spark, sf0001, str(tmp_path), f"b_{uuid.uuid4().hex[:8]}", "2024-01-01")
+    assert first_rows == sorted(map(tuple, second.collect()))
