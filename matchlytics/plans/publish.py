@@ -10,7 +10,9 @@ Three sinks, each safe to rerun after a stop part way:
   kept as NULL (an additive schema merge); a column whose type changes is
   rejected before anything is written.  The default format is Parquet: no
   transactional table format is assumed, so a replace is not atomic across
-  readers, but a rerun always converges to the new rows.
+  readers, but a rerun always converges to the new rows.  (Spark will not
+  create a managed table over a non-empty folder, so the publish job gives
+  each new database a fresh folder; see ``plans.league.ensure_database``.)
 * **External tables** are created once.  If the catalog knows the table,
   nothing happens.  If the location already holds data files, they are
   registered as they are, never overwritten.  Otherwise the rows are written
@@ -22,17 +24,11 @@ Three sinks, each safe to rerun after a stop part way:
 
 from __future__ import annotations
 
-import contextlib
-import threading
 import uuid
-from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-ALLOW_NON_EMPTY_LOCATION = "spark.sql.legacy.allowNonEmptyLocationInCTAS"
-
-
 # ------------------------------------------------------------------- storage
 
 
@@ -81,33 +77,6 @@ def write_parquet(
 # ------------------------------------------------------------ managed tables
 
 
-_leftover_lock = threading.Lock()
-_leftover_users = 0
-_leftover_before = "false"
-
-
-@contextlib.contextmanager
-def _allow_leftover_location(spark: SparkSession) -> Iterator[None]:
-    """Let an overwrite reuse the folder of a managed table the catalog has forgotten.
-
-    Publishes may run concurrently, so the setting is switched on by the
-    first user and restored by the last one.
-    """
-    global _leftover_users, _leftover_before
-    with _leftover_lock:
-        if _leftover_users == 0:
-            _leftover_before = spark.conf.get(ALLOW_NON_EMPTY_LOCATION, "false")
-            spark.conf.set(ALLOW_NON_EMPTY_LOCATION, "true")
-        _leftover_users += 1
-    try:
-        yield
-    finally:
-        with _leftover_lock:
-            _leftover_users -= 1
-            if _leftover_users == 0:
-                spark.conf.set(ALLOW_NON_EMPTY_LOCATION, _leftover_before)
-
-
 def merged_frame(old_schema, df: DataFrame) -> DataFrame:
     """``df`` laid out as the old columns (NULL where missing) followed by its new ones.
 
@@ -152,8 +121,7 @@ def publish_managed(
     writer = out.write.mode("overwrite").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    with _allow_leftover_location(spark):
-        writer.saveAsTable(table)
+    writer.saveAsTable(table)
 
 
 # ----------------------------------------------------------- external tables
