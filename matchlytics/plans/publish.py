@@ -10,9 +10,11 @@ Three sinks, each safe to rerun after a stop part way:
   kept as NULL (an additive schema merge); a column whose type changes is
   rejected before anything is written.  The default format is Parquet: no
   transactional table format is assumed, so a replace is not atomic across
-  readers, but a rerun always converges to the new rows.  (Spark will not
-  create a managed table over a non-empty folder, so the publish job gives
-  each new database a fresh folder; see ``plans.league.ensure_database``.)
+  readers, but a rerun always converges to the new rows: the table is
+  created once, empty, and its rows are replaced with ``INSERT OVERWRITE``,
+  so a stopped write leaves it registered.  (Spark will not create a managed
+  table over a non-empty folder, so the publish job gives each new database
+  a fresh folder; see ``plans.league.ensure_database``.)
 * **External tables** are created once.  If the catalog knows the table,
   nothing happens.  If the location already holds data files, they are
   registered as they are, never overwritten.  Otherwise the rows are written
@@ -109,19 +111,34 @@ def publish_managed(
 ) -> None:
     """Replace the rows of managed table ``table`` with ``df``.
 
-    With ``keep_columns`` (the default), columns of the existing table that
-    ``df`` lacks stay, filled with NULL, and new columns are appended; only
-    the existing table's schema is read, never its rows.  ``partition_by``
-    lays the table out in folders by those columns, so filters on them skip
-    whole folders.
+    A missing table is first created with ``df``'s schema and no rows; the
+    rows then always go in with an ``INSERT OVERWRITE``.  Unlike a drop and
+    re-create, that leaves the table registered when a write stops part
+    way, so the next run simply overwrites it.  With ``keep_columns`` (the
+    default) columns of the table that ``df`` lacks stay, filled with NULL,
+    and new columns are added to the table first; a column whose type
+    changed is rejected before anything is written.  Only the table's schema
+    is read, never its rows.  ``partition_by`` applies when the table is
+    created and lays it out in folders by those columns.
     """
-    out = df
-    if keep_columns and spark.catalog.tableExists(table):
-        out = merged_frame(spark.table(table).schema, df)
-    writer = out.write.mode("overwrite").format(fmt)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(table)
+    if not keep_columns:
+        writer = df.write.mode("overwrite").format(fmt)
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.saveAsTable(table)
+        return
+    if not spark.catalog.tableExists(table):
+        writer = df.limit(0).write.format(fmt)
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.saveAsTable(table)
+    existing = spark.table(table).schema
+    out = merged_frame(existing, df)
+    added = [f for f in out.schema.fields if f.name not in existing.fieldNames()]
+    if added:
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in added)
+        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({columns})")
+    out.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
 
 
 # ----------------------------------------------------------- external tables
