@@ -377,20 +377,16 @@ def _stream_source(spark: SparkSession, base: str) -> DataFrame:
 
 def live_innings_scoreboard(spark: SparkSession, base: str) -> DataFrame:
     root = fresh_location(spark, "live_scoreboard")
-    query = S.start_changelog(
-        S.innings_scoreboard(_stream_source(spark, base)), f"{root}/sink", f"{root}/checkpoint"
-    )
-    S.run_until_caught_up(query)
-    return S.latest_by_key(spark, f"{root}/sink", ["match_id", "innings_no"])
+    board = S.innings_scoreboard(_stream_source(spark, base))
+    S.run_until_caught_up(S.start_changelog(board, f"{root}/sink", f"{root}/checkpoint"))
+    return S.latest_by_key(spark, f"{root}/sink", ["match_id", "innings_no"], board.schema)
 
 
 def live_dismissal_counts(spark: SparkSession, base: str) -> DataFrame:
     root = fresh_location(spark, "live_dismissals")
-    query = S.start_changelog(
-        S.dismissal_counts(_stream_source(spark, base)), f"{root}/sink", f"{root}/checkpoint"
-    )
-    S.run_until_caught_up(query)
-    return S.latest_by_key(spark, f"{root}/sink", ["out_type"])
+    counts = S.dismissal_counts(_stream_source(spark, base))
+    S.run_until_caught_up(S.start_changelog(counts, f"{root}/sink", f"{root}/checkpoint"))
+    return S.latest_by_key(spark, f"{root}/sink", ["out_type"], counts.schema)
 
 
 def live_delivery_dedup(spark: SparkSession, base: str) -> DataFrame:

@@ -27,8 +27,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from matchlytics.functions.columns import legal_delivery, total_runs_with_extras
+from matchlytics.plans.publish import has_data_files
 from matchlytics.schemas import BALL_BY_BALL, DELIVERY_GRAIN
 
 EPOCH = "epoch"
@@ -100,8 +102,16 @@ def start_changelog(
     return writer.start()
 
 
-def latest_by_key(spark: SparkSession, sink: str, keys: Sequence[str]) -> DataFrame:
-    """Current value per key of a changelog sink: the key's row from its latest epoch."""
+def latest_by_key(
+    spark: SparkSession, sink: str, keys: Sequence[str], schema: StructType | None = None
+) -> DataFrame:
+    """Current value per key of a changelog sink: the key's row from its latest epoch.
+
+    When no batch has written yet, the result is empty with ``schema`` (the
+    aggregate's own schema).
+    """
+    if schema is not None and not has_data_files(spark, sink):
+        return spark.createDataFrame([], schema)
     log = spark.read.parquet(sink)
     values = [c for c in log.columns if c not in (*keys, EPOCH)]
     latest = log.groupBy(*keys).agg(

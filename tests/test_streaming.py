@@ -76,3 +76,13 @@ def test_dedup_writes_each_key_once_across_restart(spark, sf001, parts, tmp_path
     keys = read_table(spark, sf001, "ball_by_ball").select(*DELIVERY_GRAIN).distinct().count()
     assert out.count() == keys
     assert out.select(*DELIVERY_GRAIN).distinct().count() == keys
+
+
+def test_views_over_an_empty_landing_folder_are_empty(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
+    board = S.innings_scoreboard(S.read_deliveries_stream(spark, str(landing)))
+    S.run_until_caught_up(S.start_changelog(board, sink, ckpt))
+    out = S.latest_by_key(spark, sink, ["match_id", "innings_no"], board.schema)
+    assert out.count() == 0 and out.columns == ["match_id", "innings_no", "runs", "wickets", "legal_balls"]
