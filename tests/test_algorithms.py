@@ -161,3 +161,13 @@ def test_role_clusters_cover_every_player_once(spark, sf001):
     ids = b.select(F.col("striker").alias("i")).union(b.select(F.col("bowler").alias("i"))).distinct().count()
     assert out.count() == out.select("player_id").distinct().count() == ids
     assert {r.role for r in out.select("role").distinct().collect()} <= {"batter", "bowler", "all-rounder"}
+
+
+def test_dismissal_rank_matches_dense_power_iteration_on_the_tables(spark, sf0001):
+    b = read_table(spark, sf0001, "ball_by_ball")
+    edges = [(r.src, r.dst, float(r.w)) for r in G.dismissal_edges(b).collect()]
+    want = numpy_pagerank(edges)
+    got = {r.player_id: r.rank for r in G.dismissal_network_rank(spark, b).collect()}
+    assert got.keys() == want.keys()
+    for k in want:
+        assert got[k] == pytest.approx(want[k], abs=1e-9)
