@@ -1,10 +1,12 @@
 """Live views of deliveries as they arrive, with Structured Streaming.
 
 Deliveries land as Parquet files in a folder; the stream picks up new files
-in arrival order.  No watermark is set: late deliveries of earlier matches
-must still count, so state is kept for every key (use the RocksDB state store
-provider, see :mod:`matchlytics.session`, to keep it on local disk rather
-than the JVM heap).
+in arrival order.  By default no watermark is set: late deliveries of
+earlier matches must still count, so state is kept for every key (use the
+RocksDB state store provider, see :mod:`matchlytics.session`, to keep it on
+local disk rather than the JVM heap).  Where deliveries may be dropped once
+their match is old enough, ``late_after`` sets an event-time watermark on the
+match date and bounds the state.
 
 Two sinks:
 
@@ -52,13 +54,41 @@ def read_deliveries_stream(
 # ------------------------------------------------------------- transformations
 
 
-def innings_scoreboard(deliveries: DataFrame) -> DataFrame:
-    """Runs (with extras), wickets and legal balls per match innings; copies count once."""
-    distinct = deliveries.dropDuplicates(DELIVERY_GRAIN)
-    return distinct.groupBy("match_id", "innings_no").agg(
-        F.sum(total_runs_with_extras()).alias("runs"),
-        F.count("player_out").alias("wickets"),
-        F.count_if(legal_delivery()).alias("legal_balls"),
+EVENT_TIME = "_match_time"
+
+
+def _with_event_time(deliveries: DataFrame, late_after: str) -> DataFrame:
+    """Deliveries with their match date as event time and a watermark ``late_after`` behind it."""
+    return deliveries.withColumn(EVENT_TIME, F.col("match_date").cast("timestamp")).withWatermark(
+        EVENT_TIME, late_after
+    )
+
+
+def innings_scoreboard(deliveries: DataFrame, late_after: str | None = None) -> DataFrame:
+    """Runs (with extras), wickets and legal balls per match innings; copies count once.
+
+    By default no delivery is ever too late, so state is kept for every
+    delivery and innings.  ``late_after`` (for example ``"30 days"``) bounds
+    the state instead: a watermark trails the latest match date by that much,
+    deliveries of matches older than it are dropped, and their state is
+    released.
+    """
+    if late_after is None:
+        distinct = deliveries.dropDuplicates(DELIVERY_GRAIN)
+        return distinct.groupBy("match_id", "innings_no").agg(
+            F.sum(total_runs_with_extras()).alias("runs"),
+            F.count("player_out").alias("wickets"),
+            F.count_if(legal_delivery()).alias("legal_balls"),
+        )
+    timed = _with_event_time(deliveries, late_after).dropDuplicatesWithinWatermark(DELIVERY_GRAIN)
+    return (
+        timed.groupBy("match_id", "innings_no", EVENT_TIME)
+        .agg(
+            F.sum(total_runs_with_extras()).alias("runs"),
+            F.count("player_out").alias("wickets"),
+            F.count_if(legal_delivery()).alias("legal_balls"),
+        )
+        .drop(EVENT_TIME)
     )
 
 
@@ -71,9 +101,17 @@ def dismissal_counts(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def distinct_deliveries_stream(deliveries: DataFrame) -> DataFrame:
-    """Each delivery grain key once, whenever and however often it arrives."""
-    return deliveries.dropDuplicates(DELIVERY_GRAIN)
+def distinct_deliveries_stream(deliveries: DataFrame, late_after: str | None = None) -> DataFrame:
+    """Each delivery grain key once, whenever and however often it arrives.
+
+    ``late_after`` bounds the state as in :func:`innings_scoreboard`: keys are
+    remembered only until the watermark passes their match date, and copies
+    arriving later than that are not recognised.
+    """
+    if late_after is None:
+        return deliveries.dropDuplicates(DELIVERY_GRAIN)
+    timed = _with_event_time(deliveries, late_after).dropDuplicatesWithinWatermark(DELIVERY_GRAIN)
+    return timed.drop(EVENT_TIME)
 
 
 # ----------------------------------------------------------------------- sinks

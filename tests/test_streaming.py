@@ -86,3 +86,26 @@ def test_views_over_an_empty_landing_folder_are_empty(spark, tmp_path):
     S.run_until_caught_up(S.start_changelog(board, sink, ckpt))
     out = S.latest_by_key(spark, sink, ["match_id", "innings_no"], board.schema)
     assert out.count() == 0 and out.columns == ["match_id", "innings_no", "runs", "wickets", "legal_balls"]
+
+
+def test_bounded_state_scoreboard_equals_batch_when_nothing_is_too_late(spark, sf001, parts, tmp_path):
+    sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
+    _two_runs(spark, parts, str(tmp_path / "landing"),
+              lambda s: S.start_changelog(S.innings_scoreboard(s, late_after="36500 days"), sink, ckpt))
+    got = S.latest_by_key(spark, sink, ["match_id", "innings_no"])
+    b = read_table(spark, sf001, "ball_by_ball").where(F.col("match_date").isNotNull())
+    want = b.dropDuplicates(DELIVERY_GRAIN).groupBy("match_id", "innings_no").agg(
+        F.sum(F.coalesce("runs_scored", F.lit(0)) + F.coalesce("extra_runs", F.lit(0))).alias("runs"),
+        F.count("player_out").alias("wickets"),
+        F.count_if((F.col("wides") == 0) & (F.col("noballs") == 0)).alias("legal_balls"),
+    )
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_bounded_state_dedup_writes_each_key_once(spark, sf001, parts, tmp_path):
+    sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
+    _two_runs(spark, parts, str(tmp_path / "landing"),
+              lambda s: S.start_append(S.distinct_deliveries_stream(s, late_after="36500 days"), sink, ckpt))
+    out = spark.read.parquet(sink)
+    keys = out.select(*DELIVERY_GRAIN).distinct().count()
+    assert out.count() == keys
