@@ -39,7 +39,11 @@ def text_schema(schema: StructType) -> StructType:
 
 
 def convert_cell(cell: Column, target, lenient: bool = False) -> Column:
-    """One text cell converted to ``target`` type by the default or lenient rules."""
+    """One text cell converted to ``target`` type by the default or lenient rules.
+
+    An empty field is NULL whether or not it was quoted.
+    """
+    cell = F.when(cell != "", cell)
     if lenient:
         cell = F.when(cell != NULL_PLACEHOLDER, cell)
     if isinstance(target, (IntegerType, LongType)):
@@ -126,7 +130,7 @@ def cell_rejections(lines: DataFrame, schema: StructType = MATCHES) -> DataFrame
     counts = parsed.groupBy("file_name").agg(
         *(
             F.count_if(
-                F.col(f.name).isNotNull() & convert_cell(F.col(f.name), f.dataType).isNull()
+                (F.col(f.name) != "") & convert_cell(F.col(f.name), f.dataType).isNull()
             ).alias(f.name)
             for f in checked
         ),

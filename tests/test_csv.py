@@ -75,6 +75,7 @@ ODD_FILE = [
     "1,10,A,B,2012-04-18,2012,\"Far Ground, East\",X,Y,A,NULL,bat,runs,Result,,  7,1\r",
     "+2,x11,A,B,4/18/2012,2012,V,X,Y,A,B,field,runs,Result,NULL, 12,99999999999\r",
     "3,12,A,B,20120418,2012,V\r",
+    '5,"",A,B,"",2012,"",X,Y,A,B,bat,runs,Result,M,"",1\r',
     "",
     "4,13,A,B,2012-02-30,2012,V,X,Y,A,B,bat,runs,Result,M,5,1,extra,cells\r",
     "4,13,A,B,2012-02-30,2012,V,X,Y,A,B,bat,runs,Result,M,5,1,extra,cells\r",
