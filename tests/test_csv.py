@@ -125,8 +125,9 @@ def test_rejections_match_plain_python(odd_lines):
     }
 
 
-def test_rejections_on_the_shipped_lines(spark):
-    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
+def test_rejections_on_the_shipped_lines(spark, folder):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     lines = read_table(spark, base, "match_csv_lines")
     rows = [(r.file_name, r.line_no, r.line) for r in lines.collect()]
     want: dict[tuple[str, str], int] = {}
