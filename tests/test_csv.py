@@ -147,3 +147,13 @@ def test_rejections_on_the_shipped_lines(spark, folder):
                 want[(file_name, f.name)] = want.get((file_name, f.name), 0) + 1
     got = {(r.file_name, r.column_name): r.rejected for r in cell_rejections(lines).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
+@pytest.mark.parametrize("lenient", [False, True])
+def test_line_parse_on_the_shipped_lines(spark, folder, lenient):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    lines = read_table(spark, base, "match_csv_lines")
+    rows = sorted(((r.file_name, r.line_no, r.line) for r in lines.collect()), key=lambda r: (r[0], r[1]))
+    got = sorted((tuple(r) for r in parse_lines_typed(lines, lenient=lenient).collect()), key=repr)
+    assert got == expected_rows(rows, lenient)
