@@ -71,3 +71,14 @@ def test_unused_running_total_is_pruned(spark, sf001):
     assert "Window" not in plan and "Join" not in plan
     used = plan_of(enriched.ball_by_ball.select("running_total_runs"))
     assert "Window" in used
+
+
+def test_best_per_group_cuts_are_pushed_below_the_shuffle(spark, sf001):
+    for job in (jobs.highest_partnerships_by_wicket, jobs.best_bowling_in_match):
+        assert "WindowGroupLimit" in plan_of(job(spark, sf001))
+
+
+def test_hot_key_sequences_are_cut_into_blocks(spark, sf001):
+    for job in (jobs.batter_rolling_form, jobs.team_win_streaks):
+        plan = plan_of(job(spark, sf001))
+        assert "Window" in plan and "_block" in plan
