@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlytics.llm import packing, sharding, token_files, warc
+from matchlytics.llm import decontamination, jaccard_join, line_dedup, packing, sharding, token_files, warc
 from matchlytics.llm.token_ids import tokenizer_path
 from matchlytics.sources.tables import table_path
 
@@ -44,3 +44,18 @@ def token_file_contents(spark: SparkSession, base: str) -> DataFrame:
     """Write all documents' token ids as coded files and return what reading them back gives."""
     written = token_files.write_token_files(_table(spark, base, "documents"), tokenizer_path("word_bpe_49k.json"))
     return token_files.read_token_files(*written)
+
+
+def benchmark_contamination(spark: SparkSession, base: str) -> DataFrame:
+    """Words and items of the benchmark found in every document."""
+    return decontamination.find_contamination(_table(spark, base, "documents"), _table(spark, base, "benchmark"))
+
+
+def documents_without_shared_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Every document without the lines that five or more sources share."""
+    return line_dedup.remove_widespread_lines(_table(spark, base, "documents"))
+
+
+def similar_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their four-word shingles."""
+    return jaccard_join.jaccard_components(_table(spark, base, "documents"), words=4, percent=85)
