@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlytics.llm import decontamination, jaccard_join, line_dedup, packing, sharding, token_files, warc
+from matchlytics.llm import decontamination, embedding_dedup, jaccard_join, line_dedup, packing, sharding, token_files, warc
 from matchlytics.llm.token_ids import tokenizer_path
 from matchlytics.sources.tables import table_path
 
@@ -59,3 +59,8 @@ def documents_without_shared_lines(spark: SparkSession, base: str) -> DataFrame:
 def similar_documents(spark: SparkSession, base: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their four-word shingles."""
     return jaccard_join.jaccard_components(_table(spark, base, "documents"), words=4, percent=85)
+
+
+def near_duplicate_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """Links and components of all embeddings of equal label with a cosine of at least 0.93."""
+    return embedding_dedup.link_embeddings(_table(spark, base, "embeddings"))
