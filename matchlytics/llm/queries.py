@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlytics.llm import decontamination, embedding_dedup, jaccard_join, line_dedup, packing, sharding, token_files, warc
+from matchlytics.llm import (
+    decontamination,
+    embedding_dedup,
+    jaccard_join,
+    line_dedup,
+    lm_scoring,
+    packing,
+    sharding,
+    token_files,
+    toxicity,
+    warc,
+)
 from matchlytics.llm.token_ids import tokenizer_path
 from matchlytics.sources.tables import table_path
 
@@ -64,3 +75,19 @@ def similar_documents(spark: SparkSession, base: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, base: str) -> DataFrame:
     """Links and components of all embeddings of equal label with a cosine of at least 0.93."""
     return embedding_dedup.link_embeddings(_table(spark, base, "embeddings"))
+
+
+def likeness_to_good_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's loss under a model of good-quality documents, less that under one of all."""
+    docs, labels = _table(spark, base, "documents"), _table(spark, base, "labels")
+    return lm_scoring.score_documents(docs, docs.join(labels.where("quality = 1"), "doc_id", "left_semi"))
+
+
+def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's toxicity, learnt without the fifth of the ids that is held out for tests."""
+    docs, labels = _table(spark, base, "documents"), _table(spark, base, "labels")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    model = toxicity.train(docs, labels.where(~held_out))
+    return toxicity.score_texts(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )

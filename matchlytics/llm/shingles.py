@@ -51,8 +51,23 @@ def _powers(n: int) -> list[np.ndarray]:
     return _POWERS
 
 
-def _word_hashes(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of each word in ``data`` and, for each document boundary, the words before it."""
+class Words(NamedTuple):
+    """The words of consecutive documents: those of ``i`` are ``at[i]`` to ``at[i + 1]``."""
+
+    first: np.ndarray
+    last: np.ndarray
+    at: np.ndarray
+    sums: np.ndarray
+
+    def hashes(self, longest: int | None = None) -> np.ndarray:
+        """Hash of each word, or of its first ``longest`` bytes."""
+        last = self.last if longest is None else np.minimum(self.last, self.first + longest)
+        values = (self.sums[last] - self.sums[self.first]) * _POWERS[1][self.first]
+        return mix(values + (last - self.first).astype(np.uint64))
+
+
+def find_words(data: np.ndarray, ends: np.ndarray) -> Words:
+    """The words in the bytes ``data``; ``ends`` are the boundaries of its documents."""
     space = _SPACE[data]
     before, after = np.empty(len(data), bool), np.empty(len(data), bool)
     before[1:], after[:-1] = space[:-1], space[1:]
@@ -62,11 +77,9 @@ def _word_hashes(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nda
     word = ~space
     first = np.flatnonzero(word & before)
     last = np.flatnonzero(word & after) + 1
-    up, down = _powers(len(data))
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_LOWER[data] * up[: len(data)], out=sums[1:])
-    hashes = (sums[last] - sums[first]) * down[first]
-    return mix(hashes + (last - first).astype(np.uint64)), np.searchsorted(first, ends)
+    np.cumsum(_LOWER[data] * _powers(len(data))[0][: len(data)], out=sums[1:])
+    return Words(first, last, np.searchsorted(first, ends), sums)
 
 
 def _fold(words: np.ndarray, first: np.ndarray, width: int) -> np.ndarray:
@@ -78,11 +91,8 @@ def _fold(words: np.ndarray, first: np.ndarray, width: int) -> np.ndarray:
     return value
 
 
-def text_shingles(column: pa.Array, width: int) -> Iterator[Shingles]:
-    """Distinct shingles of ``width`` words of each text, in chunks of bounded size.
-
-    A text with fewer words is one shingle; one without words, or null, has none.
-    """
+def text_chunks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Consecutive texts as (index of the first, their UTF-8 bytes, boundaries); null counts as empty."""
     column = pc.fill_null(column, "").cast(pa.large_string())
     offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
     raw = np.frombuffer(column.buffers()[2] or b"", np.uint8)
@@ -90,13 +100,21 @@ def text_shingles(column: pa.Array, width: int) -> Iterator[Shingles]:
     while first < len(column):
         stop = int(np.searchsorted(offsets, offsets[first] + CHUNK_BYTES, side="right")) - 1
         stop = min(max(stop, first + 1), first + CHUNK_DOCS, len(column))
-        ends = offsets[first : stop + 1] - offsets[first]
-        if ends[-1] == 0:
-            yield Shingles(first, np.zeros(stop - first + 1, np.int64), np.zeros(0, np.uint64))
-            first = stop
+        yield first, raw[offsets[first] : offsets[stop]], offsets[first : stop + 1] - offsets[first]
+        first = stop
+
+
+def text_shingles(column: pa.Array, width: int) -> Iterator[Shingles]:
+    """Distinct shingles of ``width`` words of each text, in chunks of bounded size.
+
+    A text with fewer words is one shingle; one without words, or null, has none.
+    """
+    for first, data, ends in text_chunks(column):
+        if not len(data):
+            yield Shingles(first, np.zeros(len(ends), np.int64), np.zeros(0, np.uint64))
             continue
-        words, at = _word_hashes(raw[offsets[first] : offsets[stop]], ends)
-        counts = np.diff(at)
+        found = find_words(data, ends)
+        words, at, counts = found.hashes(), found.at, np.diff(found.at)
         keys = []
         for size in range(1, width + 1):
             docs = np.flatnonzero(counts >= width if size == width else counts == size)
@@ -106,6 +124,5 @@ def text_shingles(column: pa.Array, width: int) -> Iterator[Shingles]:
             keys.append(owner << np.uint64(HASH_BITS) | _fold(words, begin, size) >> np.uint64(64 - HASH_BITS))
         key = np.sort(np.concatenate(keys))
         key = key[np.flatnonzero(np.diff(key, prepend=~key[:1]))]
-        limits = np.arange(stop - first + 1, dtype=np.uint64) << np.uint64(HASH_BITS)
+        limits = np.arange(len(ends), dtype=np.uint64) << np.uint64(HASH_BITS)
         yield Shingles(first, np.searchsorted(key, limits), key & np.uint64((1 << HASH_BITS) - 1))
-        first = stop
