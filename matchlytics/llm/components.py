@@ -2,12 +2,27 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlytics.llm.storage import stored
 
 
+def spanning_forest(left: np.ndarray, right: np.ndarray, nodes: int) -> np.ndarray:
+    """For each node, the smallest one that the links (left, right) lead to."""
+    lowest = np.arange(nodes)
+    while True:
+        least = np.minimum(lowest[left], lowest[right])
+        after = lowest.copy()
+        np.minimum.at(after, left, least)
+        np.minimum.at(after, right, least)
+        after = after[after]
+        if (after == lowest).all():
+            return lowest
+        lowest = after
+
+
 def _state(stars: DataFrame) -> tuple:
     return tuple(stars.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "low"))).first())
 

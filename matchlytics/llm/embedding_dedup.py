@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlytics.llm.components import connected_components
+from matchlytics.llm.components import connected_components, spanning_forest
 from matchlytics.llm.storage import stored
 
 SAMPLE = 16_384  # vectors that the codebooks are fitted on, at most
@@ -163,20 +163,6 @@ def _visits(vectors: DataFrame, grids: dict[int, Grid], payload: bool) -> DataFr
     return vectors.mapInArrow(visit, VISITS)
 
 
-def _spanning_forest(left: np.ndarray, right: np.ndarray, nodes: int) -> np.ndarray:
-    """For each node, the smallest one that the links (left, right) lead to."""
-    lowest = np.arange(nodes)
-    while True:
-        least = np.minimum(lowest[left], lowest[right])
-        after = lowest.copy()
-        np.minimum.at(after, left, least)
-        np.minimum.at(after, right, least)
-        after = after[after]
-        if (after == lowest).all():
-            return lowest
-        lowest = after
-
-
 def _meet(similarity: float):
     """Compare the visitors of one block with its residents."""
 
@@ -194,7 +180,7 @@ def _meet(similarity: float):
             close[:, home] &= keys[: len(r), None] < keys[len(r) :][None, home]
             links = np.concatenate([close @ copies[len(r) :], copies[: len(r)] @ close])
             left, right = np.nonzero(close)
-            forest = _spanning_forest(left, right + len(r), len(keys))
+            forest = spanning_forest(left, right + len(r), len(keys))
         found = links > 0
         return pa.table({"a": keys[found], "b": keys[forest[found]], "links": links[found]})
 

@@ -8,10 +8,14 @@ differ in a limited number of shingles; with more parts than that, at least one
 part agrees, and an ordinary equality join on (size band, part, value) finds
 every such pair.  Pairs found this way are then compared in full.
 
-Documents with equal sets are joined once.  Within a group that agrees on a part, members
-are compared with one of them first; only members that are still apart
-afterwards are compared with each other, so a large group of near copies costs
-as many comparisons as it has members.
+Similar sketches agree in several parts, so each may leave out that many less one
+of its most frequent parts (the prefix filter).  This drops the parts that
+unrelated documents share because of a common line.
+
+Documents with equal sets are joined once.  What agrees forms clusters, within
+which sets are compared in full: in one task where a cluster fits a block.  In a
+larger one every set is first compared with the most central one, and only
+those that do not link with it are compared with the whole cluster, block by block.
 """
 
 from __future__ import annotations
@@ -24,11 +28,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchlytics.llm.components import connected_components
+from matchlytics.llm.components import connected_components, spanning_forest
 from matchlytics.llm.shingles import mix, text_shingles
 from matchlytics.llm.storage import stored
 
 BAND_WIDTH = 1.6  # largest size over smallest size of a band
+BLOCK = 1024  # sets compared with each other at once
 
 
 class Band(NamedTuple):
@@ -86,7 +91,7 @@ def document_sets(docs: DataFrame, words: int) -> DataFrame:
 
 
 def _sketch(band: Band, number: int, starts: np.ndarray, hashes: np.ndarray, docs: np.ndarray) -> tuple:
-    """(key, document) for each part of each of ``docs``' sketches in ``band``."""
+    """(key, document, frequent parts it may leave out) for each part of ``docs``' sketches in ``band``."""
     sizes = starts[docs + 1] - starts[docs]
     many = int(sizes.sum())
     inside = np.repeat(starts[docs] - np.cumsum(sizes) + sizes, sizes) + np.arange(many)
@@ -103,16 +108,18 @@ def _sketch(band: Band, number: int, starts: np.ndarray, hashes: np.ndarray, doc
     label = np.uint64(number << 32) + place % np.uint64(band.parts)
     keys, owners = [mix(value + mix(label))], [docs[owner]]
     # Where every agreeing part may be empty, the empty parts have to join as well.
-    filled = np.bincount(owner, minlength=len(docs))
-    for i in np.flatnonzero(band.parts - filled > band.spare):
+    blank = band.parts - np.bincount(owner, minlength=len(docs))
+    left_out = [np.maximum(band.spare - blank, 0)[owner]]
+    for i in np.flatnonzero(blank > band.spare):
         empty = np.setdiff1d(np.arange(band.parts), place[owner == i] % np.uint64(band.parts))
         keys.append(mix(mix(np.uint64(number << 32) + empty.astype(np.uint64))))
         owners.append(np.full(len(empty), docs[i]))
-    return np.concatenate(keys), np.concatenate(owners)
+        left_out.append(np.zeros(len(empty), np.int64))
+    return np.concatenate(keys), np.concatenate(owners), np.concatenate(left_out)
 
 
 def sketch_parts(docs: DataFrame, words: int, bands: list[Band]) -> DataFrame:
-    """key, set_key for each part of each set's sketches; a set met again in the same task is left out."""
+    """key, set_key, band and left_out for each part of each set's sketches, once per task and set."""
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(0, np.uint64)
@@ -125,12 +132,28 @@ def sketch_parts(docs: DataFrame, words: int, bands: list[Band]) -> DataFrame:
                 for number, band in enumerate(bands):
                     own = at[(sizes[at] >= band.low) & (sizes[at] <= band.high)]
                     if len(own):
-                        keys, owners = _sketch(band, number, starts, hashes, own)
+                        keys, owners, left_out = _sketch(band, number, starts, hashes, own)
+                        columns = [keys.view(np.int64), sets[owners].view(np.int64)]
+                        columns += [np.full(len(keys), number, np.int16), left_out.astype(np.int16)]
                         yield pa.RecordBatch.from_arrays(
-                            [pa.array(keys.view(np.int64)), pa.array(sets[owners].view(np.int64))], ["key", "set_key"]
+                            [pa.array(c) for c in columns], ["key", "set_key", "band", "left_out"]
                         )
 
-    return docs.select("text").mapInArrow(parts, "key long, set_key long")
+    return docs.select("text").mapInArrow(parts, "key long, set_key long, band short, left_out short")
+
+
+def agreeing_parts(parts: DataFrame) -> DataFrame:
+    """key, set_key: the parts that several sets share, without each sketch's most frequent ones."""
+    same = Window.partitionBy("key")
+    shared = stored(
+        parts.select("*", F.min("set_key").over(same).alias("_low"), F.max("set_key").over(same).alias("_high"), F.count("*").over(same).alias("sets"))
+        .where("_low <> _high")
+        .drop("_low", "_high")
+        .distinct(),
+        "shared_parts",
+    )
+    frequent = Window.partitionBy("set_key", "band").orderBy(F.desc("sets"), "key")
+    return shared.withColumn("_rank", F.row_number().over(frequent)).where("_rank > left_out").select("key", "set_key")
 
 
 def _whole_sets(docs: DataFrame, sets: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
@@ -171,6 +194,65 @@ def similar_pairs(pairs: DataFrame, whole: DataFrame, percent: int) -> DataFrame
     return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(compare, "a long, b long")
 
 
+def _compare_block(percent: int):
+    """Link the visitors of a block with its residents; without visitors, the residents with each other."""
+
+    def compare(table: pa.Table) -> pa.Table:
+        visitor = table.column("visitor").to_numpy(zero_copy_only=False)
+        keys = table.column("set_key").to_numpy()
+        sets = [np.frombuffer(v.as_buffer(), np.uint64) for v in table.column("hashes")]
+        rows = np.flatnonzero(visitor) if visitor.any() else np.arange(len(sets))
+        columns = np.flatnonzero(~visitor)
+        sizes = np.array([len(x) for x in sets])
+        owner = np.repeat(np.arange(len(sets)), sizes)
+        values, place, many = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        common = np.zeros((len(rows), len(columns)), np.float32)
+        # Only shingles that several sets have can be in common; some thousands of them at a time.
+        order = np.full(len(values), -1)
+        order[many > 1] = np.arange((many > 1).sum())
+        place = order[place]
+        by_place = np.argsort(place, kind="stable")
+        width = 4096
+        limits = np.searchsorted(place[by_place], np.arange(0, (many > 1).sum() + width, width))
+        for step, (begin, end) in enumerate(zip(limits[:-1], limits[1:])):
+            has = np.zeros((len(sets), width), np.float32)
+            own = by_place[begin:end]
+            has[owner[own], place[own] - step * width] = 1
+            common += has[rows] @ has[columns].T
+        union = sizes[rows][:, None] + sizes[columns] - common
+        left, right = np.nonzero((100 * common >= percent * union) & (keys[rows][:, None] != keys[columns]))
+        lowest = spanning_forest(rows[left], columns[right], len(sets))
+        linked = lowest != np.arange(len(sets))
+        return pa.table({"a": keys[linked], "b": keys[lowest[linked]]})
+
+    return compare
+
+
+def link_clusters(members: DataFrame, percent: int) -> DataFrame:
+    """a, b: links that connect whatever is similar within each cluster (set_key, cluster, parts, hashes)."""
+    central = F.max_by("set_key", F.struct("parts", "set_key")).alias("centre")
+    sizes = stored(
+        members.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), central), "cluster_sizes"
+    )
+    large = sizes.where("blocks > 1")
+    spokes = members.join(large, "cluster").where("set_key <> centre").select(F.col("set_key").alias("a"), F.col("centre").alias("b"))
+    central_links = stored(similar_pairs(spokes, members, percent), "central_links")
+
+    linked = central_links.select(F.col("a").alias("set_key"))
+    own = F.pmod("set_key", F.col("blocks")).cast("int")
+    every = F.sequence(F.lit(0), F.col("blocks") - 1)
+    placed = members.join(sizes, "cluster").select("cluster", "set_key", "hashes", "blocks", own.alias("own"), every.alias("every"))
+    # Sets that the centre does not link visit all blocks of their cluster.
+    visitors = placed.where("blocks > 1").join(linked, "set_key", "left_anti")
+    rows = visitors.select("cluster", F.col("own").alias("row")).distinct()
+    residents = placed.where("blocks = 1").select("cluster", F.lit(0).alias("row"), F.col("own").alias("column"), "set_key", "hashes")
+    visited = placed.where("blocks > 1").join(rows, "cluster").select("cluster", "row", F.col("own").alias("column"), "set_key", "hashes")
+    visiting = visitors.select("cluster", F.col("own").alias("row"), F.explode("every").alias("column"), "set_key", "hashes")
+    blocks = residents.union(visited).withColumn("visitor", F.lit(False)).union(visiting.withColumn("visitor", F.lit(True)))
+    met = blocks.groupBy("cluster", "row", "column").applyInArrow(_compare_block(percent), "a long, b long")
+    return stored(met, "cluster_links").union(central_links)
+
+
 def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group ``docs`` (doc_id, text) into components of similar documents.
 
@@ -186,38 +268,17 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     sets = stored(document_sets(docs, words), "document_sets")
     largest = sets.agg(F.max("n_shingles")).first()[0] or 0
     bands = size_bands(percent, largest)
-    same = Window.partitionBy("key")
-    agreeing = stored(
-        sketch_parts(docs, words, bands)
-        .select("key", "set_key", F.min("set_key").over(same).alias("pivot"), F.max("set_key").over(same).alias("_last"))
-        .where("pivot <> _last")
-        .select("key", "set_key", "pivot")
-        .distinct(),
-        "agreeing_parts",
+    agreeing = stored(agreeing_parts(sketch_parts(docs, words, bands)), "agreeing_parts")
+    pivots = agreeing.groupBy("key").agg(F.min("set_key").alias("b"))
+    clusters = connected_components(agreeing.join(pivots, "key").select(F.col("set_key").alias("a"), "b"))
+    counted = agreeing.groupBy("set_key").agg(F.count("*").alias("parts"))
+    clusters = stored(
+        clusters.select(F.col("node").alias("set_key"), F.col("component").alias("cluster")).join(counted, "set_key"), "clusters"
     )
-    whole = stored(_whole_sets(docs, sets, agreeing.select("set_key").distinct(), words), "compared_sets")
-    tried = stored(agreeing.where("set_key <> pivot").select(F.col("set_key").alias("a"), F.col("pivot").alias("b")).distinct(), "pairs")
-    links = stored(similar_pairs(tried, whole, percent), "similar_pairs")
+    whole = _whole_sets(docs, sets, clusters.select("set_key"), words)
+    links = link_clusters(stored(clusters.join(whole, "set_key"), "cluster_members"), percent)
     groups = stored(connected_components(links), "components")
 
-    # Members of a part that are still apart: every pair of them that was not compared yet.
-    member = F.coalesce("component", "set_key").alias("component")
-    placed = agreeing.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left").select("key", "set_key", member)
-    split = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("key")
-    apart = stored(placed.join(split, "key"), "parts_apart")
-    others = apart.select("key", F.col("set_key").alias("b"), F.col("component").alias("_other"))
-    rest = (
-        apart.withColumnRenamed("set_key", "a")
-        .join(others, "key")
-        .where((F.col("a") > F.col("b")) & (F.col("component") != F.col("_other")))
-        .select("a", "b")
-        .distinct()
-        .join(tried, ["a", "b"], "left_anti")
-    )
-    more = stored(similar_pairs(rest, whole, percent), "similar_pairs")
-    if not more.isEmpty():
-        groups = stored(connected_components(links.union(more)), "components")
-
     # The empty set links with nothing, not even another empty set.
     first = sets.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("first"))
     named = first.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left").select(
