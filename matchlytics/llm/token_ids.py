@@ -10,6 +10,7 @@ Texts whose spacing does not allow cutting at single blanks go to the library wh
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -18,6 +19,19 @@ CACHED_WORDS = 1_000_000
 ID_TYPE = np.dtype("<u4")
 
 
+# A word of Latin letters, then perhaps marks other than apostrophes: two pieces to any tokenizer here.
+_PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@[-`{-~]*)")
+_SHOWN = [*range(33, 127), *range(161, 173), *range(174, 256)]
+
+
+def _byte_letters() -> list[str]:
+    """The character that stands for each byte in byte-level vocabularies: itself if it is visible."""
+    letters = {byte: chr(byte) for byte in _SHOWN}
+    for byte in range(256):
+        letters.setdefault(byte, chr(256 + len(letters) - len(_SHOWN)))
+    return [letters[byte] for byte in range(256)]
+
+
 class _Irregular(Exception):
     """The text cannot be cut at single blanks."""
 
@@ -25,16 +39,24 @@ class _Irregular(Exception):
 class _Words(dict):
     """Word -> bytes of its ids; asks the tokenizer for words it has not met."""
 
-    def __init__(self, encode, prefix: str):
+    def __init__(self, encode, piece, prefix: str, marks: _Words | None = None):
         super().__init__()
-        self.encode, self.prefix = encode, prefix
+        self.encode, self.piece, self.prefix = encode, piece, prefix
+        self.marks = self if marks is None else marks
 
     def __missing__(self, word: str) -> bytes:
         if self.prefix and (not word or word[0].isspace()):
             raise _Irregular
         if len(self) >= CACHED_WORDS:
             self.clear()
-        ids = self[word] = self.encode(self.prefix + word)
+        plain = _PLAIN.fullmatch(word)
+        if not plain:
+            ids = self.encode(self.prefix + word)
+        elif plain[2]:
+            ids = self[plain[1]] + self.marks[plain[2]]
+        else:
+            ids = self.piece(self.prefix + word)
+        self[word] = ids
         return ids
 
 
@@ -49,13 +71,20 @@ class TextEncoder:
         self.tokenizer.encode_special_tokens = True
         # A tokenizer with a normalizer here drops white space; the other keeps a blank with its word.
         self.drops_space = self.tokenizer.normalizer is not None
-        self.first = _Words(self._whole, "")
-        self.later = self.first if self.drops_space else _Words(self._whole, " ")
+        self.letters = _byte_letters()
+        self.first = _Words(self._whole, self._piece, "")
+        self.later = self.first if self.drops_space else _Words(self._whole, self._piece, " ", self.first)
 
     def _whole(self, text: str) -> bytes:
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return np.array(ids, dtype=ID_TYPE).tobytes()
 
+    def _piece(self, word: str) -> bytes:
+        """Ids of letters that the tokenizer would not split; skips its splitting step."""
+        lettered = (word.lower() if self.drops_space else word).encode()
+        tokens = self.tokenizer.model.tokenize("".join([self.letters[byte] for byte in lettered]))
+        return np.array([token.id for token in tokens], dtype=ID_TYPE).tobytes()
+
     def encode(self, text: str | None) -> bytes:
         """Ids of ``text`` as bytes; a missing text has none."""
         if not text:
