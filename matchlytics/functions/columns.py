@@ -65,10 +65,10 @@ def count_true(c: str | Column) -> Column:
 def distinct_deliveries(ball_by_ball: DataFrame, columns: list[str]) -> DataFrame:
     """One row per delivery grain key, keeping ``columns``.
 
-    Copies of a delivery are exact, so which copy survives does not matter.
-    ``dropDuplicates`` on the grain plans as a hash aggregate with a map-side
-    partial step: even a huge group of copies collapses before the shuffle.
+    Copies of a delivery are exact, so they are equal in every kept column and
+    ``distinct`` finds them.  It plans as a hash aggregate with a map-side partial
+    step: even a huge group of copies collapses before the shuffle.
     Only the requested columns are read from storage.
     """
     keep = list(dict.fromkeys(DELIVERY_GRAIN + list(columns)))
-    return ball_by_ball.select(*keep).dropDuplicates(DELIVERY_GRAIN)
+    return ball_by_ball.select(*keep).distinct()

@@ -229,6 +229,10 @@ def death_over_batting(spark: SparkSession, base: str) -> DataFrame:
     return C.death_over_batting(_deliveries(spark, base))
 
 
+def bowler_pressure_index(spark: SparkSession, base: str) -> DataFrame:
+    return C.bowler_pressure_index(_deliveries(spark, base))
+
+
 def extras_by_team_season(spark: SparkSession, base: str) -> DataFrame:
     return C.extras_by_team_season(_deliveries(spark, base))
 
@@ -349,11 +353,16 @@ def _run_database() -> str:
     return f"league_{uuid.uuid4().hex[:12]}"
 
 
-def publish_enriched_tables(spark: SparkSession, base: str) -> DataFrame:
-    out_root = fresh_location(spark, "publish")
-    return L.publish_enriched_tables(
-        spark, base, out_root, database=_run_database(), as_of=PINNED_AS_OF
-    )
+def publish_enriched_tables(
+    spark: SparkSession,
+    base: str,
+    out_root: str | None = None,
+    database: str | None = None,
+    as_of: str | None = PINNED_AS_OF,
+) -> DataFrame:
+    """Publish everything; give ``out_root`` and ``database`` to replace an earlier run's tables."""
+    out_root = out_root or fresh_location(spark, "publish")
+    return L.publish_enriched_tables(spark, base, out_root, database=database or _run_database(), as_of=as_of)
 
 
 def session_reports(spark: SparkSession, base: str) -> DataFrame:
@@ -364,37 +373,39 @@ def deduplicated_publish(spark: SparkSession, base: str) -> DataFrame:
     return L.deduplicated_publish(spark, base, fresh_location(spark, "distinct"))
 
 
-def parquet_single_file_publish(spark: SparkSession, base: str) -> DataFrame:
-    return L.single_file_publish(spark, base, fresh_location(spark, "single_file"), as_of=PINNED_AS_OF)
-
-
 # ------------------------------------------------------------------- streaming
 
 
-def _stream_source(spark: SparkSession, base: str) -> DataFrame:
-    return S.read_deliveries_stream(spark, base, file_glob="ball_by_ball.parquet")
+def _catch_up(start) -> None:
+    """Run the query that ``start`` starts until it has read everything, then once more.
+
+    The second run resumes from the checkpoint and takes what arrived during the first.
+    """
+    for _ in range(2):
+        S.run_until_caught_up(start())
 
 
-def live_innings_scoreboard(spark: SparkSession, base: str) -> DataFrame:
-    root = fresh_location(spark, "live_scoreboard")
-    board = S.innings_scoreboard(_stream_source(spark, base))
-    S.run_until_caught_up(S.start_changelog(board, f"{root}/sink", f"{root}/checkpoint"))
+def live_innings_scoreboard(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Scoreboard of every innings; a run with an earlier run's ``root`` carries on from it."""
+    root = root or fresh_location(spark, "live_scoreboard")
+    board = S.innings_scoreboard(S.read_table_stream(spark, base))
+    _catch_up(lambda: S.start_changelog(board, f"{root}/sink", f"{root}/checkpoint"))
     return S.latest_by_key(spark, f"{root}/sink", ["match_id", "innings_no"], board.schema)
 
 
-def live_dismissal_counts(spark: SparkSession, base: str) -> DataFrame:
-    root = fresh_location(spark, "live_dismissals")
-    counts = S.dismissal_counts(_stream_source(spark, base))
-    S.run_until_caught_up(S.start_changelog(counts, f"{root}/sink", f"{root}/checkpoint"))
+def live_dismissal_counts(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Dismissals by kind; a run with an earlier run's ``root`` carries on from it."""
+    root = root or fresh_location(spark, "live_dismissals")
+    counts = S.dismissal_counts(S.read_table_stream(spark, base))
+    _catch_up(lambda: S.start_changelog(counts, f"{root}/sink", f"{root}/checkpoint"))
     return S.latest_by_key(spark, f"{root}/sink", ["out_type"], counts.schema)
 
 
-def live_delivery_dedup(spark: SparkSession, base: str) -> DataFrame:
-    root = fresh_location(spark, "live_dedup")
-    query = S.start_append(
-        S.distinct_deliveries_stream(_stream_source(spark, base)), f"{root}/sink", f"{root}/checkpoint"
-    )
-    S.run_until_caught_up(query)
+def live_delivery_dedup(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Every delivery once; a run with an earlier run's ``root`` adds only new ones."""
+    root = root or fresh_location(spark, "live_dedup")
+    distinct = S.distinct_deliveries_stream(S.read_table_stream(spark, base))
+    _catch_up(lambda: S.start_append(distinct, f"{root}/sink", f"{root}/checkpoint"))
     return spark.read.schema(BALL_BY_BALL).parquet(f"{root}/sink")
 
 
@@ -417,8 +428,8 @@ def dismissal_network_rank(spark: SparkSession, base: str) -> DataFrame:
     return G.dismissal_network_rank(spark, _deliveries(spark, base))
 
 
-def team_elo_ratings(spark: SparkSession, base: str) -> DataFrame:
-    return RT.team_elo_ratings(spark, _matches(spark, base))
+def team_strengths(spark: SparkSession, base: str) -> DataFrame:
+    return RT.team_strengths(_matches(spark, base))
 
 
 def match_win_probability(spark: SparkSession, base: str) -> DataFrame:

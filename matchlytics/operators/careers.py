@@ -605,3 +605,24 @@ def keeper_dismissals(ball_by_ball: DataFrame) -> DataFrame:
         )
         .where((F.col("catches") + F.col("stumpings")) > 0)
     )
+
+
+def bowler_pressure_index(ball_by_ball: DataFrame) -> DataFrame:
+    """Dot-ball share and boundaries conceded per bowler and phase of innings 1 and 2.
+
+    Legal balls and dot balls need known wides and no-balls; boundaries count on
+    any delivery.  Overs 1-6 are the powerplay, 7-15 the middle and 16-20 the death.
+    """
+    balls = distinct_deliveries(ball_by_ball, ["bowler", "wides", "noballs", "runs_scored", "extra_runs"]).where(
+        F.col("innings_no").isin(1, 2) & F.col("over_id").between(1, 20)
+    )
+    over = F.col("over_id")
+    phase = F.when(over <= 6, "powerplay").when(over <= 15, "middle").otherwise("death")
+    legal = (F.col("wides") == 0) & (F.col("noballs") == 0)
+    counts = balls.groupBy("bowler", phase.alias("phase")).agg(
+        F.count_if(legal).alias("balls"),
+        F.count_if(legal & (F.col("runs_scored") == 0) & (F.col("extra_runs") == 0)).alias("dot_balls"),
+        F.count_if(F.col("runs_scored").isin(4, 6)).alias("boundaries"),
+    )
+    share = F.when(F.col("balls") > 0, F.col("dot_balls") / F.col("balls"))
+    return counts.select("bowler", "phase", "balls", "dot_balls", share.alias("dot_share"), "boundaries")

@@ -47,7 +47,8 @@ def pagerank(
     iterate once, so a few steps chain lazily into one job before the
     iterate is checkpointed; the result is normalised once at the end.  The
     iteration stops when the L1 change of the normalised ranks across one
-    checkpoint interval is below ``tolerance``.
+    checkpoint interval is below ``tolerance``, and raises ``RuntimeError`` if
+    that takes more than ``max_iterations`` steps.
     """
     ensure_rdd_checkpoint_dir(spark)
     edges = edges.checkpoint()
@@ -98,6 +99,8 @@ def pagerank(
         y = updated
         if change is None or change < tolerance:
             break
+    else:
+        raise RuntimeError(f"PageRank still changes by {change:g} after {max_iterations} steps")
     return normalised(y)
 
 

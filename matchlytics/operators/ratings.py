@@ -1,102 +1,47 @@
-"""Elo ratings of teams, replayed over decided matches in date order.
-
-An Elo replay is a strict left fold: every update depends on all earlier
-results of both teams, and the update is not associative, so it cannot be
-split into independent partial results.  The matches are therefore
-range-partitioned by (date, match id) and sorted within each partition; the
-fold then visits the partitions in order, one Spark job per partition, each
-running on an executor and receiving only the ratings so far (one number per
-team).  No task or driver ever holds the match list, the sort is shared by
-all the jobs (its shuffle files are reused), and the only thing returned to
-the driver between jobs is the small ratings table.
-"""
+"""Team strengths fitted to all results at once."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterable
-
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-RATINGS_SCHEMA = StructType(
-    [
-        StructField("team", StringType(), True),
-        StructField("rating", DoubleType(), True),
-        StructField("matches_rated", LongType(), True),
-    ]
-)
+STRENGTHS = "team string, strength double, matches long, wins long"
 
 
-def decided_matches(matches: DataFrame) -> DataFrame:
-    """Distinct match rows with a date, two different teams and one of them the winner."""
-    t1, t2 = F.col("team1"), F.col("team2")
-    return (
-        matches.dropDuplicates()
-        .where(
-            F.col("match_date").isNotNull()
-            & (t1 != t2)
-            & F.col("match_winner").isin(t1, t2)
-        )
-        .select(
-            "match_date",
-            "match_id",
-            "team1",
-            "team2",
-            (F.col("match_winner") == t1).alias("team1_won"),
-        )
-    )
-
+def fit_strengths(wins: np.ndarray, tolerance: float = 1e-12, max_steps: int = 100_000) -> np.ndarray:
+    """Most probable strengths for ``wins[a, b]``, the matches that team a won against team b.
 
-def elo_fold(
-    state: dict[str, tuple[float, int]],
-    games: Iterable,
-    k: float,
-    initial: float,
-) -> dict[str, tuple[float, int]]:
-    """Apply ``games`` (rows of team1, team2, team1_won, in order) to ``state``."""
-    ratings = dict(state)
-    for g in games:
-        r1, n1 = ratings.get(g.team1, (initial, 0))
-        r2, n2 = ratings.get(g.team2, (initial, 0))
-        e1 = 1.0 / (1.0 + 10.0 ** ((r2 - r1) / 400.0))
-        s1 = 1.0 if g.team1_won else 0.0
-        ratings[g.team1] = (r1 + k * (s1 - e1), n1 + 1)
-        ratings[g.team2] = (r2 + k * ((1.0 - s1) - (1.0 - e1)), n2 + 1)
-    return ratings
+    A team beats another with probability proportional to its strength.  Each also
+    has one win and one loss against an imaginary team of strength 1, which keeps
+    unbeaten and winless teams finite.  Raises ``RuntimeError`` without convergence.
+    """
+    played, won = wins + wins.T, wins.sum(axis=1) + 1
+    strength = np.ones(len(wins))
+    for _ in range(max_steps):
+        after = won / ((played / (strength[:, None] + strength)).sum(axis=1) + 2 / (strength + 1))
+        if np.abs(after / strength - 1).max(initial=0) < tolerance:
+            return after
+        strength = after
+    raise RuntimeError(f"team strengths have not converged after {max_steps} steps")
 
 
-def team_elo_ratings(
-    spark: SparkSession,
-    matches: DataFrame,
-    k: float = 20.0,
-    initial: float = 1500.0,
-    partitions: int | None = None,
-    rows_per_partition: int = 1_000_000,
-) -> DataFrame:
-    """Final Elo rating and number of rated matches per team.
+def team_strengths(matches: DataFrame) -> DataFrame:
+    """One row per team with its fitted strength, decided matches and wins; copies count once.
 
-    The replay is sequential by nature; ``rows_per_partition`` sets how many
-    matches one job folds (and so one task holds at a time), which fixes the
-    number of jobs at the number of matches divided by it.
+    Spark reduces all matches to the wins between each pair of teams, a table as
+    small as the league is; only that is fitted on the driver.
     """
-    games = decided_matches(matches)
-    parts = partitions or max(1, math.ceil(games.count() / rows_per_partition))
-    ordered = (
-        games.repartitionByRange(parts, "match_date", "match_id")
-        .sortWithinPartitions("match_date", "match_id")
-        .select("team1", "team2", "team1_won")
-        .rdd
+    won_by_first = F.col("match_winner") == F.col("team1")
+    decided = matches.distinct().where(
+        (F.col("team1") != F.col("team2")) & (won_by_first | (F.col("match_winner") == F.col("team2")))
     )
-    sc = spark.sparkContext
-    state: dict[str, tuple[float, int]] = {}
-    for index in range(ordered.getNumPartitions()):
-        carried = state
-
-        def fold_partition(rows, carried=carried):
-            yield elo_fold(carried, rows, k, initial)
-
-        state = sc.runJob(ordered, fold_partition, [index])[0]
-    rows = [(team, rating, n) for team, (rating, n) in sorted(state.items())]
-    return spark.createDataFrame(rows, RATINGS_SCHEMA)
+    loser = F.when(won_by_first, F.col("team2")).otherwise(F.col("team1"))
+    pairs = decided.groupBy(F.col("match_winner").alias("winner"), loser.alias("loser")).count().collect()
+    teams = sorted({r[0] for r in pairs} | {r[1] for r in pairs})
+    place = {team: i for i, team in enumerate(teams)}
+    wins = np.zeros((len(teams), len(teams)))
+    for winner, beaten, count in pairs:
+        wins[place[winner], place[beaten]] = count
+    rows = zip(teams, fit_strengths(wins).tolist(), (wins + wins.T).sum(1).astype(int).tolist(), wins.sum(1).astype(int).tolist())
+    return matches.sparkSession.createDataFrame(list(rows), STRENGTHS)

@@ -147,13 +147,19 @@ def _run_concurrently(step, items: list) -> None:
 
 
 def session_reports(
-    spark: SparkSession, base: str, as_of: dt.date | str | None = None
+    spark: SparkSession, base: str, as_of: dt.date | str | None = None, tables: Tables | None = None
 ) -> dict[str, DataFrame]:
-    """Register the enriched tables as temp views under their source names and plan the seven reports."""
-    enriched = enrich(load_tables(spark, base), as_of=as_of)
+    """Register the enriched tables as temp views under their source names and run the seven reports.
+
+    Every report runs to its end without writing anything, so a fault in any of
+    them shows here; the returned frames read them again.
+    """
+    enriched = enrich(tables or load_tables(spark, base), as_of=as_of)
     for name, df in enriched.as_dict().items():
         df.createOrReplaceTempView(name)
-    return run_reports(spark, SESSION_REPORTS, {name: name for name in SOURCE_NAMES})
+    reports = run_reports(spark, SESSION_REPORTS, {name: name for name in SOURCE_NAMES})
+    _run_concurrently(lambda df: df.write.format("noop").mode("overwrite").save(), list(reports.values()))
+    return reports
 
 
 def deduplicated_publish(spark: SparkSession, base: str, out_root: str) -> DataFrame:
@@ -171,14 +177,6 @@ def deduplicated_publish(spark: SparkSession, base: str, out_root: str) -> DataF
     return reduce(DataFrame.unionAll, summaries)
 
 
-def single_file_publish(spark: SparkSession, base: str, folder: str, as_of=None) -> DataFrame:
-    """Publish the enriched deliveries as one Parquet file at ``folder`` (twice, to show the replace)."""
-    enriched = enrich(load_tables(spark, base), as_of=as_of).ball_by_ball
-    for _ in range(2):
-        write_parquet(enriched, folder, files=1)
-    return spark.read.parquet(folder)
-
-
 PUBLISHED_COUNTS_SQL = """
 WITH c AS (
   SELECT 'ball_by_ball' AS table_name, count(*) AS row_count FROM ball_by_ball

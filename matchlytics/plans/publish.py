@@ -128,7 +128,8 @@ def publish_managed(
         writer.saveAsTable(table)
         return
     if not spark.catalog.tableExists(table):
-        writer = df.limit(0).write.format(fmt)
+        # Kept with the table: inserts replace all partitions, whatever a session's own mode is.
+        writer = df.limit(0).write.format(fmt).option("partitionOverwriteMode", "static")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.saveAsTable(table)

@@ -19,11 +19,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructType
+from pyspark.sql.types import BooleanType, DateType, IntegerType, LongType, StringType, StructType
 
-from matchlytics.schemas import MATCHES
+from matchlytics.schemas import MATCHES, SOURCE_SCHEMAS
+from matchlytics.sources.tables import Tables
 
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
 # Accepted date layouts: the default one first, then the lenient extras.
 DATE_LAYOUTS = [
     (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$", "yyyy-MM-dd"),
@@ -41,7 +43,9 @@ def text_schema(schema: StructType) -> StructType:
 def convert_cell(cell: Column, target, lenient: bool = False) -> Column:
     """One text cell converted to ``target`` type by the default or lenient rules.
 
-    An empty field is NULL whether or not it was quoted.
+    An empty field is NULL whether or not it was quoted.  By default a flag is the
+    word true or false, and a decimal has digits and at most one point; the lenient
+    rules take whatever Spark can cast, such as ``1``, ``yes`` or ``1e3``.
     """
     cell = F.when(cell != "", cell)
     if lenient:
@@ -56,7 +60,11 @@ def convert_cell(cell: Column, target, lenient: bool = False) -> Column:
         )
     if isinstance(target, StringType):
         return cell
-    return cell.try_cast(target)
+    if lenient:
+        return F.trim(cell).try_cast(target)
+    if isinstance(target, BooleanType):
+        return F.when(F.lower(cell).isin("true", "false"), cell.try_cast(target))
+    return F.when(cell.rlike(DECIMAL_TEXT), cell.try_cast(target))
 
 
 def convert_cells(texts: DataFrame, schema: StructType, lenient: bool = False) -> DataFrame:
@@ -74,6 +82,7 @@ def read_csv_cells(spark: SparkSession, path: str, schema: StructType) -> DataFr
     """
     return (
         spark.read.option("header", "true")
+        .option("escape", '"')
         .option("recursiveFileLookup", "true")
         .option("mode", "PERMISSIVE")
         .schema(text_schema(schema))
@@ -88,6 +97,23 @@ def read_typed_csv(
     return convert_cells(read_csv_cells(spark, path, schema), schema, lenient)
 
 
+def load_csv_tables(
+    spark: SparkSession, folder: str, files: dict[str, str] | None = None, lenient: bool = False
+) -> Tables:
+    """The five league tables from CSV files or folders under ``folder``.
+
+    ``files`` maps a table to its name there, for example ``{"matches": "Match.csv"}``;
+    the default is ``<table>.csv``.
+    """
+    names = {name: f"{name}.csv" for name in SOURCE_SCHEMAS} | (files or {})
+    return Tables(
+        **{
+            name: read_typed_csv(spark, f"{folder.rstrip('/')}/{names[name]}", schema, lenient)
+            for name, schema in SOURCE_SCHEMAS.items()
+        }
+    )
+
+
 # ------------------------------------------------------------ raw line tables
 
 
@@ -111,7 +137,7 @@ def field_count(line: Column) -> Column:
 
 def parse_lines(lines: DataFrame, schema: StructType = MATCHES) -> DataFrame:
     """Text cells of each data line, by position, plus ``file_name`` and ``fields`` (the field count)."""
-    cells = F.from_csv(F.col("line"), text_schema(schema).simpleString(), {"mode": "PERMISSIVE"})
+    cells = F.from_csv(F.col("line"), text_schema(schema).simpleString(), {"mode": "PERMISSIVE", "escape": '"'})
     return data_lines(lines).select(
         "file_name", field_count(F.col("line")).alias("fields"), cells.alias("c")
     ).select("file_name", "fields", "c.*")

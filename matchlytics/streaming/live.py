@@ -51,6 +51,12 @@ def read_deliveries_stream(
     return reader.parquet(folder)
 
 
+def read_table_stream(spark: SparkSession, base: str) -> DataFrame:
+    """The delivery table under ``base`` as a stream, whether it is one file or a folder of part files."""
+    # A pattern lists a folder's files and also accepts a single file, which a plain path does not.
+    return spark.readStream.schema(BALL_BY_BALL).parquet(f"{base.rstrip('/')}/ball_by_ball.parque[t]")
+
+
 # ------------------------------------------------------------- transformations
 
 

@@ -47,37 +47,27 @@ def test_pagerank_matches_dense_power_iteration(spark):
     assert sum(got.values()) == pytest.approx(1.0, abs=1e-12)
 
 
-def test_elo_matches_plain_replay(spark, sf001):
-    matches = read_table(spark, sf001, "matches").dropDuplicates().collect()
-    games = sorted(
-        (m for m in matches
-         if m.match_date is not None and m.team1 != m.team2 and m.match_winner in (m.team1, m.team2)),
-        key=lambda m: (m.match_date, m.match_id),
-    )
-    ratings: dict[str, float] = {}
-    played: dict[str, int] = {}
-    for g in games:
-        r1, r2 = ratings.get(g.team1, 1500.0), ratings.get(g.team2, 1500.0)
-        e1 = 1 / (1 + 10 ** ((r2 - r1) / 400))
-        s1 = 1.0 if g.match_winner == g.team1 else 0.0
-        ratings[g.team1], ratings[g.team2] = r1 + 20 * (s1 - e1), r2 + 20 * ((1 - s1) - (1 - e1))
-        for t in (g.team1, g.team2):
-            played[t] = played.get(t, 0) + 1
-    got = {r.team: (r.rating, r.matches_rated) for r in RT.team_elo_ratings(spark, read_table(spark, sf001, "matches")).collect()}
-    assert got.keys() == ratings.keys()
-    for team, rating in ratings.items():
-        assert got[team][0] == pytest.approx(rating, abs=1e-9)
-        assert got[team][1] == played[team]
-
-
-def test_elo_does_not_depend_on_partitioning(spark, sf001):
+def test_team_strengths_solve_the_likelihood(spark, sf001):
+    """At the most probable strengths, each team's expected wins equal its actual ones."""
     matches = read_table(spark, sf001, "matches")
-    one = sorted(map(tuple, RT.team_elo_ratings(spark, matches, partitions=1).collect()))
-    many = sorted(map(tuple, RT.team_elo_ratings(spark, matches, partitions=7).collect()))
-    assert [r[0] for r in one] == [r[0] for r in many]
-    for a, b in zip(one, many):
-        assert a[1] == pytest.approx(b[1], abs=1e-9) and a[2] == b[2]
-
+    fitted = {r.team: r for r in RT.team_strengths(matches).collect()}
+    games = [m for m in matches.distinct().collect() if m.team1 != m.team2 and m.match_winner in (m.team1, m.team2)]
+    expected = {team: 2 * r.strength / (r.strength + 1) for team, r in fitted.items()}
+    for m in games:
+        total = fitted[m.team1].strength + fitted[m.team2].strength
+        for team in (m.team1, m.team2):
+            expected[team] += fitted[team].strength / total
+    assert sum(r.wins for r in fitted.values()) == len(games)
+    for team, r in fitted.items():
+        assert expected[team] == pytest.approx(r.wins + 1, abs=1e-6)
+
+
+def test_fits_that_do_not_converge_are_errors(spark):
+    with pytest.raises(RuntimeError):
+        RT.fit_strengths(np.array([[0.0, 9.0], [1.0, 0.0]]), max_steps=2)
+    edges = spark.createDataFrame([(1, 2, 1.0), (2, 3, 1.0), (3, 1, 1.0), (3, 2, 5.0)], "src bigint, dst bigint, w double")
+    with pytest.raises(RuntimeError):
+        G.pagerank(spark, edges, max_iterations=3)
 
 def test_distinct_batters_within_five_percent(spark, sf001):
     b, m = read_table(spark, sf001, "ball_by_ball"), read_table(spark, sf001, "matches")

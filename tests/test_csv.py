@@ -7,17 +7,18 @@ import datetime as dt
 import io
 import os
 import re
+from decimal import Decimal
 
 import pytest
+from pyspark.sql.types import StructType
 
-from matchlytics.schemas import MATCHES
-from matchlytics.sources.csv_files import cell_rejections, parse_lines_typed, read_typed_csv
+from matchlytics.schemas import MATCHES, SOURCE_SCHEMAS
+from matchlytics.sources.csv_files import cell_rejections, load_csv_tables, parse_lines_typed, read_typed_csv
 from matchlytics.sources.tables import read_table
 
 INTEGER = re.compile(r"^[+-]?[0-9]+$")
 LIMITS = {"int": 2**31, "bigint": 2**63}
 
-
 def _int(text, kind):
     if text is None or not INTEGER.match(text):
         return None
@@ -157,3 +158,28 @@ def test_line_parse_on_the_shipped_lines(spark, folder, lenient):
     rows = sorted(((r.file_name, r.line_no, r.line) for r in lines.collect()), key=lambda r: (r[0], r[1]))
     got = sorted((tuple(r) for r in parse_lines_typed(lines, lenient=lenient).collect()), key=repr)
     assert got == expected_rows(rows, lenient)
+
+
+def test_flags_decimals_and_doubled_quotes(spark, tmp_path):
+    """Cells made up for the test."""
+    (tmp_path / "x.csv").write_text(
+        'Flag,Amount,Name\ntrue,1.50,"a ""q"" b"\n1,1e3,plain\nyes, 7,\nFALSE,-2,x\n', encoding="utf-8"
+    )
+    schema = StructType.fromDDL("flag boolean, amount decimal(10,2), name string")
+    strict = [tuple(r) for r in read_typed_csv(spark, str(tmp_path), schema).collect()]
+    assert strict == [(True, Decimal("1.50"), 'a "q" b'), (None, None, "plain"), (None, None, None), (False, Decimal(-2), "x")]
+    lenient = [tuple(r)[:2] for r in read_typed_csv(spark, str(tmp_path), schema, lenient=True).collect()]
+    assert lenient == [(True, Decimal("1.50")), (True, Decimal(1000)), (True, Decimal(7)), (False, Decimal(-2))]
+
+
+def test_five_tables_load_from_csv(spark, sf0001, tmp_path):
+    for name in SOURCE_SCHEMAS:
+        file = "Match.csv" if name == "matches" else f"{name}.csv"
+        read_table(spark, sf0001, name).write.options(
+            header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+        ).csv(str(tmp_path / file))
+    loaded = load_csv_tables(spark, str(tmp_path), {"matches": "Match.csv"}).as_dict()
+    for name, frame in loaded.items():
+        source = read_table(spark, sf0001, name)
+        assert frame.schema == source.schema and frame.count() == source.count()
+    assert loaded["ball_by_ball"].exceptAll(read_table(spark, sf0001, "ball_by_ball")).isEmpty()

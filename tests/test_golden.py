@@ -6,6 +6,8 @@ import datetime as dt
 
 import pytest
 
+from matchlytics.operators.careers import bowler_pressure_index
+from matchlytics.schemas import BALL_BY_BALL
 from matchlytics.operators import enrich as E
 from matchlytics.operators import reports as R
 from tests.golden import golden_tables
@@ -183,3 +185,21 @@ def test_top_k_cut_is_deterministic_on_ties(spark, tables):
     )
     for _ in range(3):
         assert rows(R.top_economical_bowlers(t, k=1), "player_name") == [("a",)]
+
+
+def test_bowler_pressure_index(spark):
+    """Balls made up for the test: a copy, an unknown wide and a super over among them."""
+    names = BALL_BY_BALL.fieldNames()
+    balls = [
+        dict(over_id=1, ball_id=1, wides=0, noballs=0, runs_scored=0, extra_runs=0),
+        dict(over_id=1, ball_id=1, wides=0, noballs=0, runs_scored=0, extra_runs=0),
+        dict(over_id=6, ball_id=1, wides=0, noballs=0, runs_scored=4, extra_runs=0),
+        dict(over_id=7, ball_id=1, wides=None, noballs=0, runs_scored=6, extra_runs=0),
+        dict(over_id=1, ball_id=1, wides=0, noballs=0, runs_scored=6, extra_runs=0, innings_no=3),
+    ]
+    rows = [{"match_id": 1, "innings_no": 1, "bowler": 9} | ball for ball in balls]
+    frame = spark.createDataFrame([tuple(r.get(n) for n in names) for r in rows], BALL_BY_BALL)
+    assert sorted(map(tuple, bowler_pressure_index(frame).collect())) == [
+        (9, "middle", 0, 0, None, 1),
+        (9, "powerplay", 2, 1, 0.5, 1),
+    ]

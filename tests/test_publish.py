@@ -27,14 +27,32 @@ def database(spark, tmp_path):
     return name
 
 
-def test_single_file_publish_replaces_contents(spark, sf001, tmp_path):
-    folder = str(tmp_path / "deliveries")
-    out = L.single_file_publish(spark, sf001, folder, as_of="2024-01-01")
-    assert data_file_count(spark, folder) == 1
-    legal = read_table(spark, sf001, "ball_by_ball").where("wides = 0 AND noballs = 0").count()
-    assert out.count() == legal
-    write_parquet(out.limit(5), str(tmp_path / "other"), files=1)
-    assert data_file_count(spark, str(tmp_path / "other")) == 1
+def test_write_parquet_replaces_contents_in_so_many_files(spark, sf001, tmp_path):
+    folder = str(tmp_path / "matches")
+    matches = read_table(spark, sf001, "matches")
+    write_parquet(matches, folder)
+    write_parquet(matches.limit(5), folder, files=1)
+    assert data_file_count(spark, folder) == 1 and spark.read.parquet(folder).count() == 5
+
+
+def test_managed_overwrite_replaces_every_partition(spark, database):
+    table = f"{database}.parts"
+    first = spark.createDataFrame([(1, 2016), (2, 2017)], "id int, season int")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        publish_managed(spark, first, table, partition_by=["season"])
+        publish_managed(spark, first.where("season = 2017"), table, partition_by=["season"])
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+    assert [tuple(r) for r in spark.table(table).collect()] == [(2, 2017)]
+
+
+def test_session_reports_run_all_seven(spark, sf0001, monkeypatch):
+    ran = []
+    concurrently = L._run_concurrently
+    monkeypatch.setattr(L, "_run_concurrently", lambda step, items: (ran.extend(items), concurrently(step, items)))
+    reports = L.session_reports(spark, sf0001, as_of="2024-01-01")
+    assert len(reports) == 7 and ran == list(reports.values())
 
 
 def test_managed_overwrite_keeps_old_columns_as_null(spark, sf001, database):

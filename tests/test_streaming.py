@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from matchlytics import jobs
 from matchlytics.schemas import DELIVERY_GRAIN
 from matchlytics.operators.reports import dismissal_frequency
 from matchlytics.sources.tables import load_tables, read_table
@@ -78,6 +79,26 @@ def test_dedup_writes_each_key_once_across_restart(spark, sf001, parts, tmp_path
     assert out.select(*DELIVERY_GRAIN).distinct().count() == keys
 
 
+@pytest.mark.parametrize("job, key", [
+    (jobs.live_innings_scoreboard, None),
+    (jobs.live_dismissal_counts, None),
+    (jobs.live_delivery_dedup, DELIVERY_GRAIN),
+])
+def test_jobs_read_folders_like_files_and_resume(spark, sf0001, tmp_path, job, key):
+    """A table of part files gives what a single file does, and a second run on the same root adds nothing."""
+    folder = tmp_path / "base" / "ball_by_ball.parquet"
+    read_table(spark, sf0001, "ball_by_ball").repartition(3).write.parquet(str(folder))
+
+    def rows(df):
+        return sorted(map(tuple, (df.select(*key) if key else df).collect()), key=repr)
+
+    want = rows(job(spark, sf0001))
+    root = str(tmp_path / "root")
+    assert len(want) > 0
+    assert rows(job(spark, str(folder.parent), root)) == want
+    assert rows(job(spark, str(folder.parent), root)) == want
+
+
 def test_views_over_an_empty_landing_folder_are_empty(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
