@@ -32,7 +32,7 @@ from matchlytics.llm.components import connected_components, spanning_forest
 from matchlytics.llm.shingles import mix, text_shingles
 from matchlytics.llm.storage import stored
 
-BAND_WIDTH = 1.6  # largest size over smallest size of a band
+BAND_WIDTH = 1.3  # how much wider a band is than the sizes of two sets that may link
 BLOCK = 1024  # sets compared with each other at once
 
 
@@ -52,7 +52,7 @@ def size_bands(percent: int, largest: int) -> list[Band]:
     """
     bands, low = [], 1
     while low <= largest:
-        high = max(low, int(low * BAND_WIDTH))
+        high = int(low * BAND_WIDTH * 100 / percent)
         differ = 2 * high * (100 - percent) // (100 + percent)
         if differ:
             spare = 2 + differ // 8

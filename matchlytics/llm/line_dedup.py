@@ -59,7 +59,7 @@ def remove_widespread_lines(docs: DataFrame, site: str = "source", min_sites: in
     """``docs`` without the lines that at least ``min_sites`` sites share; the first document keeps them.
 
     All columns and rows stay; ``text`` loses the lines, and ``lines_removed``
-    (int) says how many.  Lines are compared without surrounding blanks, and blank
+    (int, in place of any column of that name) says how many.  Lines are compared without surrounding blanks, and blank
     lines stay.  A widespread line remains in the document with the smallest
     doc_id, so text that was merely copied is not lost.  Null texts stay null,
     a null site counts as none, and documents without an id lose the line unless
@@ -81,7 +81,8 @@ def remove_widespread_lines(docs: DataFrame, site: str = "source", min_sites: in
         drops, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.xxhash64("text") == F.col("_text")), "left"
     )
     cut = F.col("_drop").isNotNull()
+    text = F.when(cut, F.array_join(kept, "\n")).otherwise(F.col("text")).alias("text")
     return joined.select(
-        *[F.when(cut, F.array_join(kept, "\n")).otherwise(F.col(c)).alias(c) if c == "text" else docs[c] for c in docs.columns],
+        *[text if c == "text" else docs[c] for c in docs.columns if c != "lines_removed"],
         F.when(cut, F.size(all_lines) - F.size(kept)).otherwise(0).alias("lines_removed"),
     )

@@ -73,13 +73,22 @@ _MARK = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
 def counterfactual(text: str) -> str | None:
-    """``text`` with each identity term swapped for the next of its set; None if it has none."""
-    swapped, many = _TERM.subn(lambda m: _NEXT[m[0].lower()], text)
+    """``text`` with each identity term swapped for another of its set; None if it has none.
+
+    Which other one depends on the text's length, so that over many texts every
+    term is compared with every other.
+    """
+
+    def swap(match: re.Match) -> str:
+        terms, place = _PLACE[match[0].lower()]
+        return terms[(place + 1 + len(text) % (len(terms) - 1)) % len(terms)]
+
+    swapped, many = _TERM.subn(swap, text)
     return swapped if many else None
 
 
-_NEXT = {term: terms[(i + 1) % len(terms)] for terms in IDENTITY_TERMS for i, term in enumerate(terms)}
-_TERM = re.compile(rf"\b({'|'.join(sorted(_NEXT))})\b", re.IGNORECASE)
+_PLACE = {term: (terms, i) for terms in IDENTITY_TERMS for i, term in enumerate(terms)}
+_TERM = re.compile(rf"\b({'|'.join(sorted(_PLACE))})\b", re.IGNORECASE)
 
 
 def choose_features(sample: DataFrame) -> np.ndarray:
@@ -117,7 +126,7 @@ def choose_features(sample: DataFrame) -> np.ndarray:
 
 def term_features() -> np.ndarray:
     """The features that are the identity terms themselves."""
-    return next(text_features(pa.array([" ".join(_NEXT)])))[3][: len(_NEXT)]
+    return next(text_features(pa.array([" ".join(_PLACE)])))[3][: len(_PLACE)]
 
 
 def known_features(column: pa.Array, features: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -132,7 +141,7 @@ def known_features(column: pa.Array, features: np.ndarray) -> Iterator[tuple[int
         yield first, size, pairs // len(features), pairs % len(features)
 
 
-def fit(rows: list[tuple[int, list[int], list[int] | None]], features: np.ndarray, fairness: float = 1.0) -> Model:
+def fit(rows: list[tuple[int, list[int], list[int] | None]], features: np.ndarray, fairness: float = 10.0) -> Model:
     """Logistic regression on (toxic, features, features of the counterfactual) with a fixed number of steps.
 
     ``fairness`` weighs the squared change of the log-odds under the counterfactual.
@@ -149,7 +158,7 @@ def fit(rows: list[tuple[int, list[int], list[int] | None]], features: np.ndarra
         change[i, rows[row][2]] -= 1
     weights, intercept = np.zeros(len(features), np.float32), float(np.log((toxic.sum() + 1) / (len(toxic) - toxic.sum() + 1)))
     first, second, rate = np.zeros(len(features) + 1), np.zeros(len(features) + 1), 0.1
-    for step in range(1, 201):
+    for step in range(1, 401):
         error = 1 / (1 + np.exp(-(x @ weights + intercept))) - toxic
         slope = x.T @ error.astype(np.float32) / len(rows) + 1e-4 * weights
         if len(swapped):
@@ -161,7 +170,7 @@ def fit(rows: list[tuple[int, list[int], list[int] | None]], features: np.ndarra
     return Model(features, weights, intercept)
 
 
-def train(docs: DataFrame, labels: DataFrame, fairness: float = 1.0) -> Model:
+def train(docs: DataFrame, labels: DataFrame, fairness: float = 10.0) -> Model:
     """Fit on at most ``SAMPLE`` of ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic) covers."""
     chosen = (
         labels.where("toxic is not null and doc_id is not null")
