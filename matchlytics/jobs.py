@@ -334,6 +334,10 @@ def name_collisions(spark: SparkSession, base: str) -> DataFrame:
     return Q.name_collisions(read_table(spark, base, "player"))
 
 
+def name_collision_ids(spark: SparkSession, base: str) -> DataFrame:
+    return Q.name_collision_ids(read_table(spark, base, "player"))
+
+
 def column_null_profile(spark: SparkSession, base: str) -> DataFrame:
     return Q.column_null_profile({name: read_table(spark, base, name) for name in ALL_SCHEMAS})
 

@@ -64,30 +64,45 @@ def player_career_batting(ball_by_ball: DataFrame) -> DataFrame:
     d = distinct_deliveries(
         ball_by_ball, ["striker", "runs_scored", "wides", "player_out"]
     )
-    per_match = d.groupBy(F.col("striker").alias("player_id"), "match_id").agg(
+    measures = ["runs", "balls_faced", "fours", "sixes"]
+    summed = d.groupBy("match_id", "striker", "player_out").agg(
         F.sum(nz("runs_scored")).alias("runs"),
         F.count_if(_faced()).alias("balls_faced"),
         F.count_if(F.col("runs_scored") == 4).alias("fours"),
         F.count_if(F.col("runs_scored") == 6).alias("sixes"),
+        F.count(F.lit(1)).alias("deliveries"),
+    )
+    # Each sum counts for the striker and, as dismissals, for whoever was out.
+    none = F.lit(0).cast("bigint")
+    on_strike = F.struct(
+        F.col("striker").alias("player_id"), *measures, none.alias("dismissals"), F.lit(True).alias("batted")
+    )
+    out = F.struct(
+        F.col("player_out").alias("player_id"),
+        *(none.alias(c) for c in measures),
+        F.col("deliveries").alias("dismissals"),
+        F.lit(False).alias("batted"),
+    )
+    roles = F.when(F.col("player_out").isNull(), F.array(on_strike)).otherwise(F.array(on_strike, out))
+    per_match = (
+        summed.select("match_id", F.inline(roles))
+        .groupBy("player_id", "match_id")
+        .agg(*(F.sum(c).alias(c) for c in [*measures, "dismissals"]), F.max("batted").alias("batted"))
     )
-    batting = per_match.groupBy("player_id").agg(
-        *(F.sum(c).alias(c) for c in ("runs", "balls_faced", "fours", "sixes")),
-        F.count(F.lit(1)).alias("matches"),
-    )
-    outs = (
-        d.where(F.col("player_out").isNotNull())
-        .groupBy(F.col("player_out").alias("player_id"))
-        .agg(F.count(F.lit(1)).alias("dismissals"))
-    )
-    return batting.join(outs, "player_id", "left").select(
-        "player_id",
-        "runs",
-        "balls_faced",
-        F.coalesce("dismissals", F.lit(0).cast("bigint")).alias("dismissals"),
-        "fours",
-        "sixes",
-        safe_ratio("runs", "balls_faced", 100.0).alias("strike_rate"),
-        "matches",
+    return (
+        per_match.groupBy("player_id")
+        .agg(*(F.sum(c).alias(c) for c in [*measures, "dismissals"]), F.count_if("batted").alias("matches"))
+        .where("matches > 0")
+        .select(
+            "player_id",
+            "runs",
+            "balls_faced",
+            "dismissals",
+            "fours",
+            "sixes",
+            safe_ratio("runs", "balls_faced", 100.0).alias("strike_rate"),
+            "matches",
+        )
     )
 
 

@@ -128,39 +128,44 @@ FROM n GROUP BY match_id, innings_no, partnership_no
 """
 
 
-def batting_partnerships(ball_by_ball: DataFrame) -> DataFrame:
+def batting_partnerships(ball_by_ball: DataFrame, with_season: bool = False) -> DataFrame:
     """Runs (with extras) and legal balls of each partnership between consecutive dismissals.
 
     A delivery with a ``player_out`` closes its partnership; deliveries after
     the last dismissal form a final ``unbroken`` one.  The pair is the
-    striker and non-striker of the partnership's first delivery.
+    striker and non-striker of the partnership's first delivery.  ``with_season``
+    adds the latest ``season`` among the partnership's deliveries.
     """
+    season = ["season"] if with_season else []
     d = distinct_deliveries(
         ball_by_ball,
-        ["striker", "non_striker", "runs_scored", "extra_runs", "wides", "noballs", "player_out"],
+        ["striker", "non_striker", "runs_scored", "extra_runs", "wides", "noballs", "player_out", *season],
     )
     before = _in_order().rowsBetween(Window.unboundedPreceding, -1)
     numbered = d.withColumn(
         "partnership_no", (F.lit(1) + F.coalesce(F.count("player_out").over(before), F.lit(0))).cast("int")
     )
-    first = F.min_by(
-        F.struct("striker", "non_striker"), F.struct("over_id", "ball_id")
-    )
+    # One number that orders the deliveries of an innings keeps this a hash aggregate.
+    place = F.coalesce("over_id", F.lit(-1)).cast("bigint") * 2**32 + F.coalesce("ball_id", F.lit(-1))
+    striker, non_striker = F.min_by("striker", place), F.min_by("non_striker", place)
     return (
         numbered.groupBy(*INNINGS, "partnership_no")
         .agg(
             F.sum(total_runs_with_extras()).alias("runs"),
             F.count_if(legal_delivery()).alias("balls"),
-            first.alias("_pair"),
+            striker.alias("_striker"),
+            non_striker.alias("_non_striker"),
             F.count("player_out").alias("_outs"),
+            *(F.max(c).alias(c) for c in season),
         )
         .select(
             *INNINGS,
             "partnership_no",
             "runs",
             "balls",
-            F.least("_pair.striker", "_pair.non_striker").alias("batter_low"),
-            F.greatest("_pair.striker", "_pair.non_striker").alias("batter_high"),
+            F.least("_striker", "_non_striker").alias("batter_low"),
+            F.greatest("_striker", "_non_striker").alias("batter_high"),
             (F.col("_outs") == 0).alias("unbroken"),
+            *season,
         )
     )

@@ -24,11 +24,18 @@ from matchlytics.functions.columns import (
     nz,
     total_runs_with_extras,
 )
+from matchlytics.session import ensure_rdd_checkpoint_dir
 
 TRAIN_SEASONS = (2008, 2015)
 SCORE_SEASONS = (2016, 2017)
 
 
+def computed_once(features: DataFrame) -> DataFrame:
+    """``features`` written to the shared checkpoint folder, for fits that read them many times."""
+    ensure_rdd_checkpoint_dir(features.sparkSession)
+    return features.checkpoint()
+
+
 def first_innings_features(ball_by_ball: DataFrame, early_overs: int = 10) -> DataFrame:
     """Per match: first-innings total and the runs, wickets and balls of its first overs.
 
@@ -70,7 +77,7 @@ def match_win_probability(matches: DataFrame, ball_by_ball: DataFrame) -> DataFr
         ((F.col("toss_winner") == t1) & (F.col("toss_name") == "bat"))
         | ((F.col("toss_winner") == t2) & (F.col("toss_name") == "field"))
     )
-    innings = first_innings_features(ball_by_ball).select("match_id", "total")
+    innings = computed_once(first_innings_features(ball_by_ball).select("match_id", "total"))
     train_mask = _in_seasons("season_year", TRAIN_SEASONS)
     mean_total = (
         m.where(train_mask).join(innings, "match_id").agg(F.avg("total")).scalar()
@@ -98,14 +105,16 @@ def match_win_probability(matches: DataFrame, ball_by_ball: DataFrame) -> DataFr
         .join(wins.select(F.col("team").alias("team2"), F.col("rate").alias("t2_rate")), "team2", "left")
     )
     centred = F.coalesce(F.col("total"), mean_total) - mean_total
-    features = base.select(
-        "match_id",
-        "season_year",
-        "label",
-        "t1_first",
-        (F.col("t1_first") * centred).alias("t1_set_total"),
-        ((F.lit(1.0) - F.col("t1_first")) * centred).alias("t2_set_total"),
-        (F.coalesce("t1_rate", F.lit(0.5)) - F.coalesce("t2_rate", F.lit(0.5))).alias("rate_gap"),
+    features = computed_once(
+        base.select(
+            "match_id",
+            "season_year",
+            "label",
+            "t1_first",
+            (F.col("t1_first") * centred).alias("t1_set_total"),
+            ((F.lit(1.0) - F.col("t1_first")) * centred).alias("t2_set_total"),
+            (F.coalesce("t1_rate", F.lit(0.5)) - F.coalesce("t2_rate", F.lit(0.5))).alias("rate_gap"),
+        )
     )
     inputs = ["t1_first", "t1_set_total", "t2_set_total", "rate_gap"]
     model = Pipeline(
@@ -130,7 +139,7 @@ def first_innings_total_forecast(ball_by_ball: DataFrame, early_overs: int = 10)
     A linear model on the early runs, wickets and legal balls, trained on the
     first innings of 2008-2015.
     """
-    feats = first_innings_features(ball_by_ball, early_overs)
+    feats = computed_once(first_innings_features(ball_by_ball, early_overs))
     inputs = ["early_runs", "early_wickets", "early_balls"]
     model = Pipeline(
         stages=[
@@ -153,20 +162,24 @@ def player_career_features(ball_by_ball: DataFrame) -> DataFrame:
         ball_by_ball,
         ["striker", "bowler", "runs_scored", "wides", "noballs", "player_out", "bowler_wicket"],
     )
-    batting = d.groupBy(F.col("striker").alias("player_id")).agg(
-        F.count_if(F.coalesce(F.col("wides") == 0, F.lit(True))).alias("balls_faced"),
-        F.sum(nz("runs_scored")).alias("runs"),
-    )
-    outs = (
-        d.where(F.col("player_out").isNotNull())
-        .groupBy(F.col("player_out").alias("player_id"))
-        .agg(F.count(F.lit(1)).alias("dismissals"))
-    )
-    bowling = d.groupBy(F.col("bowler").alias("player_id")).agg(
-        F.count_if(legal_delivery()).alias("balls_bowled"),
-        F.sum(nz("runs_scored") + nz("wides") + nz("noballs")).alias("conceded"),
-        F.count_if(F.coalesce(F.col("bowler_wicket"), F.lit(False))).alias("wickets"),
+    # The three views below share these sums, so the deliveries are read once.
+    met = computed_once(
+        d.groupBy("striker", "bowler", "player_out").agg(
+            F.count_if(F.coalesce(F.col("wides") == 0, F.lit(True))).alias("balls_faced"),
+            F.sum(nz("runs_scored")).alias("runs"),
+            F.count(F.lit(1)).alias("dismissals"),
+            F.count_if(legal_delivery()).alias("balls_bowled"),
+            F.sum(nz("runs_scored") + nz("wides") + nz("noballs")).alias("conceded"),
+            F.count_if(F.coalesce(F.col("bowler_wicket"), F.lit(False))).alias("wickets"),
+        )
     )
+
+    def summed(player: str, *measures: str) -> DataFrame:
+        return met.groupBy(F.col(player).alias("player_id")).agg(*(F.sum(c).alias(c) for c in measures))
+
+    batting = summed("striker", "balls_faced", "runs")
+    outs = summed("player_out", "dismissals").where(F.col("player_id").isNotNull())
+    bowling = summed("bowler", "balls_bowled", "conceded", "wickets")
     stats = (
         batting.join(bowling, "player_id", "full")
         .join(outs, "player_id", "left")
@@ -191,7 +204,7 @@ def player_role_clusters(ball_by_ball: DataFrame, player: DataFrame, k: int = 4,
     of balls faced among all balls the players were involved in: mostly
     batting is 'batter', mostly bowling 'bowler', otherwise 'all-rounder'.
     """
-    stats = player_career_features(ball_by_ball)
+    stats = computed_once(player_career_features(ball_by_ball))
     model = Pipeline(
         stages=[
             VectorAssembler(inputCols=ROLE_FEATURES, outputCol="raw"),

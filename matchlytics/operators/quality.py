@@ -166,6 +166,32 @@ def name_collisions(player: DataFrame) -> DataFrame:
     )
 
 
+NAME_COLLISION_IDS_SQL = """
+WITH named AS (
+  SELECT DISTINCT lower(regexp_replace(player_name, '[^a-zA-Z0-9 ]', '', 'g')) AS player_name, player_id
+  FROM player WHERE player_name IS NOT NULL AND player_id IS NOT NULL
+)
+SELECT player_name, player_id, id_count
+FROM (SELECT *, count(*) OVER (PARTITION BY player_name) AS id_count FROM named)
+WHERE id_count >= 2
+"""
+
+
+def name_collision_ids(player: DataFrame) -> DataFrame:
+    """One row per cleaned name and player id where two or more ids share the name.
+
+    Unlike :func:`name_collisions` no row grows with the number of ids, so a name
+    that a large share of players have is no burden.
+    """
+    named = (
+        player.where(F.col("player_name").isNotNull() & F.col("player_id").isNotNull())
+        .select(clean_name("player_name").alias("player_name"), "player_id")
+        .distinct()
+    )
+    shared = named.groupBy("player_name").agg(F.count("*").alias("id_count")).where("id_count >= 2")
+    return named.join(shared, "player_name")
+
+
 def column_null_profile(frames: dict[str, DataFrame]) -> DataFrame:
     """NULL count per column of every table, with the table's row count.
 

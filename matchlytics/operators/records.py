@@ -60,12 +60,8 @@ def highest_partnerships_by_wicket(ball_by_ball: DataFrame) -> DataFrame:
     (season, wicket) is a rank-1 cut, planned as a partial top-1 per task
     below the shuffle.
     """
-    seasons = (
-        distinct_deliveries(ball_by_ball, ["season"])
-        .groupBy("match_id", "innings_no")
-        .agg(F.max("season").alias("season"))
-    )
-    stands = batting_partnerships(ball_by_ball).join(seasons, ["match_id", "innings_no"])
+    innings = Window.partitionBy("match_id", "innings_no")
+    stands = batting_partnerships(ball_by_ball, with_season=True).withColumn("season", F.max("season").over(innings))
     w = Window.partitionBy("season", "partnership_no").orderBy(F.desc("runs"))
     return (
         stands.withColumn("_r", F.rank().over(w))

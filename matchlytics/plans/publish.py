@@ -18,10 +18,10 @@ Three sinks, each safe to rerun after a stop part way:
 * **External tables** are created once.  If the catalog knows the table,
   nothing happens.  If the location already holds data files, they are
   registered as they are, never overwritten.  Otherwise the rows are written
-  to a hidden staging folder next to the location and renamed into place, so
-  the location holds either nothing or complete data, and only then is the
-  table registered.  Rows added to the location later become visible after a
-  refresh.
+  to a hidden folder inside the location, whose files move up once all are
+  there, and only then is the table registered.  A run that finds such a
+  finished folder completes the move; an unfinished one stays hidden.  Rows
+  added to the location later become visible after a refresh.
 """
 
 from __future__ import annotations
@@ -145,6 +145,34 @@ def publish_managed(
 # ----------------------------------------------------------- external tables
 
 
+STAGED, WRITTEN = "_staged-", "_SUCCESS"
+
+
+def _move_staged_rows(spark: SparkSession, location: str) -> None:
+    """Move the files of every completely written staging folder up into ``location``.
+
+    The mark of a complete write goes last, so a stopped move is finished by
+    the next call.
+    """
+    fs, target = _hadoop_path(spark, location)
+    if not fs.exists(target):
+        return
+
+    def move(source, destination: str) -> None:
+        if not fs.rename(source, _hadoop_path(spark, destination)[1]):
+            raise OSError(f"could not move {source.toString()} to {destination}")
+
+    for folder in [st.getPath() for st in fs.listStatus(target) if st.getPath().getName().startswith(STAGED)]:
+        mark = _hadoop_path(spark, f"{folder.toString()}/{WRITTEN}")[1]
+        if not fs.exists(mark):
+            continue
+        for st in fs.listStatus(folder):
+            name = st.getPath().getName()
+            if not name.startswith(("_", ".")):
+                move(st.getPath(), f"{target.toString()}/{name}")
+        move(mark, f"{folder.toString()}/_MOVED")
+
+
 def _register(spark: SparkSession, table: str, location: str, fmt: str) -> None:
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING {fmt} LOCATION '{location}'")
 
@@ -160,20 +188,13 @@ def create_external_once(
     """
     if spark.catalog.tableExists(table):
         return "exists"
+    _move_staged_rows(spark, location)  # of an earlier run that stopped
     if has_data_files(spark, location):
         _register(spark, table, location, fmt)
         return "registered"
-    fs, target = _hadoop_path(spark, location)
-    if fs.exists(target):
-        rows.write.mode("append").format(fmt).save(location)
-    else:
-        parent = target.getParent()
-        staging = f"{parent.toString()}/.{target.getName()}.staging-{uuid.uuid4().hex[:12]}"
-        rows.write.mode("errorifexists").format(fmt).save(staging)
-        fs.mkdirs(parent)
-        _, staged = _hadoop_path(spark, staging)
-        if not fs.rename(staged, target):
-            raise OSError(f"could not move staged rows into {location}")
+    writer = rows.write.format(fmt).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer.save(f"{location.rstrip('/')}/{STAGED}{uuid.uuid4().hex[:12]}")
+    _move_staged_rows(spark, location)
     _register(spark, table, location, fmt)
     return "created"
 

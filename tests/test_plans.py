@@ -54,6 +54,14 @@ def test_deliveries_are_aggregated_before_any_join(spark, sf001):
     assert partial != -1 and "Join" not in plan[partial:scan]
 
 
+def test_deliveries_are_scanned_once_and_hashed(spark, sf001):
+    plan = plan_of(jobs.player_career_batting(spark, sf001))
+    assert plan.count("FileScan") == 1
+    for job in (jobs.player_career_batting, jobs.phase_scoring, jobs.extras_by_team_season, jobs.keeper_dismissals,
+                jobs.batting_partnerships, jobs.highest_partnerships_by_wicket):
+        assert "SortAggregate" not in plan_of(job(spark, sf001)), job.__name__
+
+
 def test_top_k_reports_use_a_bounded_sort(spark, sf001):
     for job in (jobs.top_economical_bowlers, jobs.top_batters_in_wins):
         assert "TakeOrderedAndProject" in plan_of(job(spark, sf001))

@@ -91,7 +91,28 @@ def test_external_table_is_created_once_and_never_overwritten(spark, sf001, data
     spark.sql(f"DROP TABLE {table}")
     assert create_external_once(spark, table, location, other) == "registered"
     assert sorted(map(tuple, spark.table(table).collect())) == sorted(map(tuple, team.collect()))
-    assert not [p for p in os.listdir(tmp_path) if ".staging-" in p]
+
+
+def test_external_rows_appear_whole_after_a_stop(spark, sf001, database, tmp_path):
+    team = read_table(spark, sf001, "team")
+    location = tmp_path / "stopped"
+    location.mkdir()
+    # One run stopped while it wrote, another after writing and before all files had moved up.
+    (location / "_staged-unfinished").mkdir()
+    (location / "_staged-unfinished" / "part-0.parquet").write_bytes(b"half a file")
+    team.repartition(3, "team_id").write.parquet(str(location / "_staged-finished"))
+    first = sorted(p for p in os.listdir(location / "_staged-finished") if p.startswith("part-"))[0]
+    os.rename(location / "_staged-finished" / first, location / first)
+    assert create_external_once(spark, f"{database}.stopped", str(location), team.limit(0)) == "registered"
+    assert sorted(map(tuple, spark.table(f"{database}.stopped").collect())) == sorted(map(tuple, team.collect()))
+
+
+def test_external_table_fills_an_empty_location(spark, sf001, database, tmp_path):
+    team = read_table(spark, sf001, "team")
+    location = tmp_path / "empty"
+    location.mkdir()
+    assert create_external_once(spark, f"{database}.empty", str(location), team) == "created"
+    assert spark.table(f"{database}.empty").count() == team.count()
 
 
 def test_refresh_sees_files_added_by_path(spark, sf001, database, tmp_path):
