@@ -17,6 +17,7 @@ from matchlytics.llm import (
     toxicity,
     warc,
 )
+from matchlytics.llm.storage import sent_if_small, stored
 from matchlytics.llm.token_ids import tokenizer_path
 from matchlytics.sources.tables import table_path
 
@@ -80,7 +81,8 @@ def near_duplicate_embeddings(spark: SparkSession, base: str) -> DataFrame:
 def likeness_to_good_documents(spark: SparkSession, base: str) -> DataFrame:
     """Every document's loss under a model of good-quality documents, less that under one of all."""
     docs, labels = _table(spark, base, "documents"), _table(spark, base, "labels")
-    return lm_scoring.score_documents(docs, docs.join(labels.where("quality = 1"), "doc_id", "left_semi"))
+    good = stored(labels.where("quality = 1").select("doc_id").distinct(), "good_documents")
+    return lm_scoring.score_documents(docs, docs.join(sent_if_small(good), "doc_id", "left_semi"))
 
 
 def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
