@@ -30,11 +30,10 @@ from pyspark.sql import functions as F
 
 from matchlytics.llm.components import connected_components, spanning_forest
 from matchlytics.llm.shingles import mix, text_shingles
-from matchlytics.llm.storage import stored
+from matchlytics.llm.storage import sent_if_small, stored
 
 BAND_WIDTH = 1.3  # how much wider a band is than the sizes of two sets that may link
 BLOCK = 1024  # sets compared with each other at once
-MOST_BROADCAST = 2_000_000  # pairs of numbers sent to all tasks; beyond that, texts are shuffled
 
 
 class Band(NamedTuple):
@@ -162,8 +161,7 @@ def _whole_sets(docs: DataFrame, sets: DataFrame, wanted: DataFrame, words: int)
     owner = F.min(F.struct("doc_id", "text_key"))
     owners = sets.join(wanted, "set_key", "left_semi").groupBy("set_key").agg(owner.alias("of"))
     owners = stored(owners.select("of.doc_id", "of.text_key").distinct(), "set_owners")
-    if owners.count() <= MOST_BROADCAST:
-        owners = F.broadcast(owners)
+    owners = sent_if_small(owners)
     texts = docs.select(F.col("doc_id").alias("_doc"), F.xxhash64("text").alias("_key"), "text")
     found = texts.join(owners, F.col("_doc").eqNullSafe(F.col("doc_id")) & (F.col("_key") == F.col("text_key")), "left_semi")
 

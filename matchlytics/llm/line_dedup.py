@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlytics.llm.storage import stored
+from matchlytics.llm.storage import sent_if_small, stored
 
 SKETCH_BITS = 10  # 1,024 registers: a standard error of about 3 %
 UNSURE = 0.2  # estimates within this share of the threshold are counted exactly
@@ -75,10 +75,11 @@ def remove_widespread_lines(docs: DataFrame, site: str = "source", min_sites: in
         .agg(F.collect_set("line").alias("_drop")),
         "lines_to_drop",
     )
+    listed = drops.agg(F.sum(F.size("_drop") + 2)).first()[0] or 0
     all_lines = F.split("text", "\n")
     kept = F.filter(all_lines, lambda x: ~F.array_contains("_drop", line_key(x)) | (F.trim(x) == ""))
     joined = docs.join(
-        drops, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.xxhash64("text") == F.col("_text")), "left"
+        sent_if_small(drops, listed), F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.xxhash64("text") == F.col("_text")), "left"
     )
     cut = F.col("_drop").isNotNull()
     text = F.when(cut, F.array_join(kept, "\n")).otherwise(F.col("text")).alias("text")
