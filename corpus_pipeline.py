@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlytics.llm import decontamination, jaccard_join, line_dedup, packing, toxicity
-from matchlytics.llm.storage import stored
+from matchlytics.llm.storage import sent_if_small, stored
 from matchlytics.llm.token_ids import tokenizer_path
 from matchlytics.sources.tables import table_path
 
@@ -43,9 +43,10 @@ def keep_first_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Keep the document with the smallest id of each group that shares 80 % of its five-word shingles."""
     groups = jaccard_join.jaccard_components(docs, words=5, percent=80)
     later = stored(groups.where("doc_id <> component_id").select("doc_id").distinct(), "later_duplicates")
-    kept = docs.join(later, "doc_id", "left_anti").select(*docs.columns)
+    kept = docs.join(sent_if_small(later), "doc_id", "left_anti").select(*docs.columns)
     # Rows that repeat an id and its text are copies too.
     repeated = stored(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated_ids")
+    repeated = sent_if_small(repeated)
     again = kept.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id", "text"])
     return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).union(again)
 
@@ -55,7 +56,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     benchmark = spark.read.parquet(table_path(sf_dir, "benchmark"))
     found = decontamination.find_contamination(docs, benchmark).where("contaminated")
     leaks = stored(found.select("doc_id").distinct(), "contaminated_documents")
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(sent_if_small(leaks), "doc_id", "left_anti").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
