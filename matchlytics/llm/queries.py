@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import zlib
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +23,7 @@ from matchlytics.llm import (
     warc,
 )
 from matchlytics.llm.storage import sent_if_small, stored
-from matchlytics.llm.token_ids import tokenizer_path
+from matchlytics.llm.token_ids import encoder, tokenizer_path
 from matchlytics.sources.tables import table_path
 
 
@@ -26,9 +31,25 @@ def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
+def _ids_crc32(df: DataFrame) -> DataFrame:
+    """``df`` with ids_crc32, of the ids as little-endian 32-bit integers, in place of ``ids``."""
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder.cache_clear()  # a worker that has tokenized still holds the words it met
+        for batch in batches:
+            at = batch.schema.get_field_index("ids")
+            ids = batch.column(at)
+            raw, ends = ids.values.to_numpy().astype("<i4", copy=False), ids.offsets.to_numpy()
+            crcs = np.array([zlib.crc32(raw[a:b]) for a, b in zip(ends[:-1], ends[1:])], np.int64)
+            yield batch.set_column(at, "ids_crc32", pa.array(crcs))
+
+    columns = [("ids_crc32", "bigint") if name == "ids" else (name, kind) for name, kind in df.dtypes]
+    return df.mapInArrow(digest, ", ".join(f"`{name}` {kind}" for name, kind in columns))
+
+
 def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
-    """Every document's pieces and their places in sequences of 1024 tokens."""
-    return packing.pack_documents(_table(spark, base, "documents"), tokenizer_path("byte_bpe_50k.json"))
+    """Every document's pieces, by the CRC-32 of their ids, and their places in sequences of 1024 tokens."""
+    return _ids_crc32(packing.pack_documents(_table(spark, base, "documents"), tokenizer_path("byte_bpe_50k.json")))
 
 
 def archived_pages(spark: SparkSession, base: str) -> DataFrame:

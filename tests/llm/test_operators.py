@@ -15,7 +15,8 @@ import pyarrow as pa
 import pytest
 
 from matchlytics.llm import components, decontamination, embedding_dedup, huffman, jaccard_join, line_dedup
-from matchlytics.llm import lm_scoring, packing, sharding, token_files, toxicity, warc
+from matchlytics.llm import lm_scoring, packing, queries, sharding, token_files, toxicity, warc
+from matchlytics.llm.storage import stored
 from matchlytics.llm.token_ids import encoder, tokenizer_path
 
 DOCS = "doc_id long, text string, source string, `rank` int, `key` string, score double, lines_removed int"
@@ -139,18 +140,31 @@ def test_contamination(spark, docs):
 
 def test_packing_places_every_token_once(docs):
     path = tokenizer_path("byte_bpe_50k.json")
-    placed = packing.pack_documents(docs, path, capacity=64).toPandas()
+    pieces = stored(packing.pack_documents(docs, path, capacity=64), "packed")
+    placed = pieces.toPandas()
     want = []
     for doc_id, text in texts():
         ids = encoder(path)._whole(text or "") + b"\2\0\0\0"
         cuts = [0, *range((len(ids) // 4 - 1) % 64 + 1, len(ids) // 4 + 1, 64)]
-        want += [(doc_id, k, a, b - a, zlib.crc32(ids[4 * a : 4 * b])) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
-    columns = ["doc_id", "piece", "start", "length", "ids_crc32"]
-    got = [(None if i != i else int(i), *map(int, rest)) for i, *rest in placed[columns].itertuples(index=False)]
+        want += [(doc_id, k, a, b - a, tuple(np.frombuffer(ids, "<u4")[a:b].tolist())) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
+    columns = ["doc_id", "piece", "start", "length", "ids"]
+    got = [(None if i != i else int(i), *map(int, rest), tuple(ids)) for i, *rest, ids in placed[columns].itertuples(index=False)]
     assert sorted(got, key=repr) == sorted(want, key=repr)
     for _, own in placed.sort_values("offset").groupby("sequence_id"):
         assert own.offset.tolist() == (own.length.cumsum() - own.length).tolist() and own.length.sum() <= 64
     assert placed.sequence_id.nunique() <= 1.01 * placed.length.sum() / 64 + 1
+    sequences = {r.sequence_id: r.ids for r in packing.joined_sequences(pieces).collect()}
+    assert len(sequences) == placed.sequence_id.nunique()
+    for piece in placed.itertuples():
+        assert sequences[piece.sequence_id][piece.offset : piece.offset + piece.length] == list(piece.ids)
+
+
+def test_packed_query_digests_the_ids(spark, docs, tmp_path):
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    want = [(i, zlib.crc32(encoder(tokenizer_path("byte_bpe_50k.json"))._whole(t or "") + b"\2\0\0\0")) for i, t in texts() if len(t or "") < 900]
+    got = queries.packed_sequences(spark, str(tmp_path))
+    assert got.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
+    assert set(want) <= set(map(tuple, got.select("doc_id", "ids_crc32").collect()))
 
 
 def test_plan_is_best_fit_decreasing():
