@@ -61,10 +61,11 @@ def archived_pages(spark: SparkSession, base: str) -> DataFrame:
 def sharded_documents(spark: SparkSession, base: str) -> DataFrame:
     """Every document's shard among 24 of nearly equal bytes, and its place there."""
     placed, _ = sharding.shard_documents(_table(spark, base, "documents"))
+    text = F.coalesce("text", F.lit(""))
     return placed.select(
         "doc_id",
-        "size",
-        "text_crc32",
+        (F.octet_length(text) + sharding.RECORD_OVERHEAD).cast("long").alias("size"),
+        F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"),
         F.lit("bytes").alias("law"),
         "shard",
         F.col("slot").cast("long").alias("slot"),

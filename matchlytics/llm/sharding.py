@@ -21,7 +21,9 @@ from matchlytics.llm.ranks import number_within
 from matchlytics.llm.storage import stored
 
 SLOT_MAP = "version int, slot int, part int, parts int, shard int, bytes long"
+PLACE = ("size", "virtual_slot", "part", "shard", "slot")
 RECORD_OVERHEAD = 8
+DOCUMENTS_PER_BLOCK = 10_000  # numbered by one task at a time
 # A slot is split where it exceeds this fraction of a shard.
 LARGEST_PIECE = 1 / 8
 
@@ -71,13 +73,13 @@ def rebalance(sizes: dict[Piece, int], owners: dict[Piece, int], shards: int, sl
 
 
 def hashed_records(docs: DataFrame, slots: int) -> DataFrame:
-    """doc_id, size, text_crc32 and virtual slot of each record; a null text counts as empty."""
+    """``docs`` with the size and virtual slot of each record; a null text counts as empty."""
     text = F.coalesce("text", F.lit(""))
-    return docs.select(
-        "doc_id",
-        (F.octet_length(text) + RECORD_OVERHEAD).cast("long").alias("size"),
-        F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"),
-        F.pmod(F.xxhash64(text), F.lit(slots)).cast("int").alias("virtual_slot"),
+    return docs.withColumns(
+        {
+            "size": (F.octet_length(text) + RECORD_OVERHEAD).cast("long"),
+            "virtual_slot": F.pmod(F.xxhash64(text), F.lit(slots)).cast("int"),
+        }
     )
 
 
@@ -126,15 +128,18 @@ def place_records(records: DataFrame, current: DataFrame) -> DataFrame:
 
 
 def shard_documents(docs: DataFrame, shards: int = 24, slots: int = 8192) -> tuple[DataFrame, DataFrame]:
-    """Deal ``docs`` (doc_id, text) into ``shards`` of nearly equal bytes.
-
-    Returns the placed records (doc_id, size, text_crc32, virtual_slot, part,
-    shard, and ``slot``, the record's gapless place in its shard) and the
-    stored slot map.  Equal texts share a shard unless their copies alone fill
-    an eighth of one.  Null ids and texts, repeated rows and further columns are
-    allowed; an empty table gives an empty map and no records.
+    """Deal ``docs`` (doc_id, text and any others) into ``shards`` of nearly equal bytes.
+
+    Returns the documents with all their columns, and the stored slot map.  Each
+    document has its size, virtual_slot, part, shard, and ``slot``, its gapless
+    place in the shard; these replace columns of the same names.  Write the
+    documents with ``partitionBy("shard")`` to get a folder for each shard.
+    Equal texts share a shard unless their copies alone fill an eighth of one.
+    Null ids and texts and repeated rows are allowed; an empty table gives an
+    empty map and no documents.
     """
-    records = stored(hashed_records(docs, slots), "records")
+    records = stored(hashed_records(docs.drop(*PLACE), slots), "records")
     current = stored(slot_map(records, shards), "slot_map")
-    placed = place_records(records, current)
-    return number_within(placed, "shard", ["doc_id", "text_crc32"], name="slot"), current
+    placed = place_records(records, current).withColumn("_text", F.xxhash64("text"))
+    numbered = number_within(placed, "shard", ["doc_id", "_text"], name="slot", rows=DOCUMENTS_PER_BLOCK)
+    return numbered.drop("_text"), current

@@ -264,6 +264,16 @@ def test_shards_are_even_and_rebalancing_moves_little(docs, nothing):
     assert sharding.shard_documents(nothing)[0].count() == 0
 
 
+def test_shards_hold_the_documents_themselves(docs, tmp_path):
+    placed, current = sharding.shard_documents(docs.withColumnRenamed("rank", "shard"), shards=3, slots=64)
+    placed.write.partitionBy("shard").parquet(str(tmp_path / "shards"))
+    written = docs.sparkSession.read.parquet(str(tmp_path / "shards"))
+    columns = ("doc_id", "text", "source", "key", "score", "lines_removed")
+    assert rows_of(written, *columns) == rows_of(docs, *columns)
+    owners = {(r.slot, r.part): r.shard for r in current.collect()}
+    assert all(owners[r.virtual_slot, r.part] == r.shard for r in written.collect())
+
+
 def test_shared_lines_stay_in_the_first_document_only(spark, nothing):
     rows = [(i, f"own line {i}\n  Shared footer \n\nless shared" if i < 3 else f"own line {i}\nShared footer", f"s{i % 6}") for i in range(12)]
     rows += [(20, None, "s1"), (21, "", None), (22, "Shared footer", None)]
