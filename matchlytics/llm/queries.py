@@ -16,6 +16,7 @@ from matchlytics.llm import (
     jaccard_join,
     line_dedup,
     lm_scoring,
+    merkle,
     packing,
     sharding,
     token_files,
@@ -115,3 +116,21 @@ def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
     return toxicity.score_texts(docs.select("doc_id", "text"), model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def audited_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The Merkle manifest of all documents, and which of them it shows to have changed.
+
+    Every fifth document (by the CRC-32 of its id) is read as if its letters A-Z had become lower-case.
+    """
+    docs = _table(spark, base, "documents")
+    fields = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars")]
+    altered = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    lowered = F.translate("text", merkle.UPPER, merkle.LOWER)
+    leaves = docs.select(
+        "doc_id",
+        "source",
+        merkle.row_digest(*fields, F.col("text")).alias("leaf"),
+        F.when(altered, merkle.row_digest(*fields, lowered)).alias("found"),
+    )
+    return merkle.audit(leaves).drop("source")
