@@ -18,6 +18,7 @@ from matchlytics.llm import (
     lm_scoring,
     merkle,
     packing,
+    phrases,
     sharding,
     token_files,
     toxicity,
@@ -134,3 +135,8 @@ def audited_documents(spark: SparkSession, base: str) -> DataFrame:
         F.when(altered, merkle.row_digest(*fields, lowered)).alias("found"),
     )
     return merkle.audit(leaves).drop("source")
+
+
+def phrase_collocations(spark: SparkSession, base: str) -> DataFrame:
+    """The 2,000 most strongly bound phrases of every language."""
+    return phrases.strongest_phrases(_table(spark, base, "documents"))
