@@ -99,7 +99,7 @@ def coded_blocks(docs: DataFrame) -> DataFrame:
 
 
 def _start(lang_hash: int) -> np.uint64:
-    return np.uint64(lang_hash & 0xFFFFFFFFFFFFFFFF) * _PRIME
+    return np.uint64(lang_hash * int(_PRIME) & 0xFFFFFFFFFFFFFFFF)
 
 
 def _mixed(so_far: np.ndarray, words: np.ndarray) -> np.ndarray:

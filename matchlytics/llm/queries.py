@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlytics.llm import (
@@ -18,6 +18,7 @@ from matchlytics.llm import (
     lm_scoring,
     merkle,
     packing,
+    personal_data,
     phrases,
     sharding,
     token_files,
@@ -140,3 +141,19 @@ def audited_documents(spark: SparkSession, base: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, base: str) -> DataFrame:
     """The 2,000 most strongly bound phrases of every language."""
     return phrases.strongest_phrases(_table(spark, base, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, base: str) -> DataFrame:
+    """Where personal data stands in every document, with counts and a digest of what its form alone tells."""
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    seeds = F.filter("spans", lambda s: s["seed"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(seeds, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = [count(kind) for kind in personal_data.KINDS]
+    found = personal_data.find_personal_data(_table(spark, base, "documents"))
+    return found.select("doc_id", *counts, F.sha2(joined(seeds), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
