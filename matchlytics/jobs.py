@@ -24,6 +24,7 @@ from matchlytics.operators import quality as Q
 from matchlytics.operators import ratings as RT
 from matchlytics.operators import records as REC
 from matchlytics.operators import reports as R
+from matchlytics.operators import run_value as RV
 from matchlytics.operators import teams as T
 from matchlytics.plans import league as L
 from matchlytics.schemas import ALL_SCHEMAS, BALL_BY_BALL
@@ -461,3 +462,15 @@ def bowler_spells(spark: SparkSession, base: str) -> DataFrame:
 
 def chase_progress(spark: SparkSession, base: str) -> DataFrame:
     return REC.chase_progress(_deliveries(spark, base))
+
+
+def batting_milestones(spark: SparkSession, base: str) -> DataFrame:
+    return REC.batting_milestones(_deliveries(spark, base))
+
+
+def player_run_value(spark: SparkSession, base: str) -> DataFrame:
+    return RV.player_run_value(_deliveries(spark, base))
+
+
+def chase_win_probability(spark: SparkSession, base: str) -> DataFrame:
+    return M.chase_win_probability(_matches(spark, base), _deliveries(spark, base))

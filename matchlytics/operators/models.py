@@ -24,6 +24,7 @@ from matchlytics.functions.columns import (
     nz,
     total_runs_with_extras,
 )
+from matchlytics.operators.records import chase_progress
 from matchlytics.session import ensure_rdd_checkpoint_dir
 
 TRAIN_SEASONS = (2008, 2015)
@@ -130,6 +131,54 @@ def match_win_probability(matches: DataFrame, ball_by_ball: DataFrame) -> DataFr
     )
 
 
+# ------------------------------------------------------- chases, over by over
+
+
+def chase_win_probability(matches: DataFrame, ball_by_ball: DataFrame) -> DataFrame:
+    """After each over of every decided 2016-2017 chase, the probability that the side batting second wins.
+
+    Learned from the chases of 2008-2015.  The model sees the runs needed, the balls and wickets left and
+    how they combine after that over, and nothing that happens later.  A chase whose first
+    innings is missing gets the share of chases won in the training seasons.
+    """
+    decided = matches.dropDuplicates().where(F.col("win_type").isin("runs", "wickets"))
+    decided = decided.select("match_id", "season_year", (F.col("win_type") == "wickets").cast("double").alias("label"))
+    needed, balls = F.greatest("runs_needed", F.lit(0)).cast("double"), F.col("balls_left").cast("double")
+    wickets_left = F.greatest(F.lit(10) - F.col("wickets_so_far"), F.lit(0)).cast("double")
+    states = chase_progress(ball_by_ball).select(
+        "match_id",
+        "over_id",
+        needed.alias("needed"),
+        balls.alias("balls"),
+        wickets_left.alias("wickets"),
+        F.least(6 * needed / F.greatest(balls, F.lit(1.0)), F.lit(36.0)).alias("rate"),
+        (needed / F.sqrt(balls + 1)).alias("pressure"),
+        (wickets_left * F.sqrt(balls)).alias("resources"),
+        (needed == 0).cast("double").alias("reached"),
+        ((needed > 0) & ((balls == 0) | (wickets_left == 0))).cast("double").alias("over"),
+    )
+    states = computed_once(states.join(decided, "match_id"))
+    inputs = ["needed", "balls", "wickets", "rate", "pressure", "resources", "reached", "over"]
+    training = states.where(_in_seasons("season_year", TRAIN_SEASONS))
+    share = training.agg(F.avg("label")).first()[0]
+    model = Pipeline(
+        stages=[
+            VectorAssembler(inputCols=inputs, outputCol="raw"),
+            StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
+            LogisticRegression(featuresCol="features", labelCol="label", regParam=0.001),
+        ]
+    ).fit(training)
+    scored = model.transform(states.where(_in_seasons("season_year", SCORE_SEASONS)))
+    chances = scored.groupBy("match_id", "over_id").agg(F.avg(vector_to_array("probability")[1]).alias("p"))
+    asked = decided.where(_in_seasons("season_year", SCORE_SEASONS)).select("match_id").distinct()
+    overs = ball_by_ball.where(F.col("innings_no") == 2).select("match_id", "over_id").distinct()
+    return (
+        overs.join(asked, "match_id")
+        .join(chances, ["match_id", "over_id"], "left")
+        .select("match_id", "over_id", F.coalesce("p", F.lit(share)).alias("p_chase_win"))
+    )
+
+
 # ---------------------------------------------------------- innings forecast
 
 

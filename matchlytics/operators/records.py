@@ -15,6 +15,7 @@ from matchlytics.functions.columns import (
     count_true,
     distinct_deliveries,
     legal_delivery,
+    nz,
     runs_conceded,
     safe_ratio,
     total_runs_with_extras,
@@ -216,3 +217,57 @@ def chase_progress(ball_by_ball: DataFrame, balls_per_innings: int = 120) -> Dat
         balls_left.alias("balls_left"),
         F.when(balls_left > 0, 6.0 * needed / balls_left).alias("required_rate"),
     )
+
+
+# -------------------------------------------------------------- milestones
+
+BATTING_MILESTONES_SQL = """
+WITH d AS (
+  SELECT DISTINCT ON (match_id, innings_no, over_id, ball_id)
+         match_id, innings_no, over_id, ball_id, striker, runs_scored, wides
+  FROM ball_by_ball
+),
+s AS (
+  SELECT match_id, innings_no, striker,
+         CAST(sum(coalesce(runs_scored, 0)) OVER w AS BIGINT) AS score,
+         CAST(count(*) FILTER (WHERE coalesce(wides, 0) = 0) OVER w AS BIGINT) AS balls
+  FROM d
+  WINDOW w AS (PARTITION BY match_id, innings_no, striker ORDER BY over_id, ball_id
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT s.match_id, s.innings_no, s.striker, CAST(m.milestone AS INTEGER) AS milestone,
+       min(s.balls) AS balls, (SELECT max(score) FROM s f WHERE f.match_id = s.match_id
+         AND f.innings_no = s.innings_no AND f.striker = s.striker) AS final_score
+FROM s JOIN (SELECT unnest(range(50, 1001, 50)) AS milestone) m ON s.score >= m.milestone
+GROUP BY ALL
+"""
+
+
+def batting_milestones(ball_by_ball: DataFrame, step: int = 50) -> DataFrame:
+    """Every multiple of ``step`` runs that a batter reached in an innings, with the balls it took.
+
+    A ball that takes the score past several milestones gives a row for each.  Wides don't
+    count as balls faced; a NULL wides flag does.  Copies of a delivery count once.
+    """
+    d = distinct_deliveries(ball_by_ball, ["striker", "runs_scored", "wides"])
+    batter = Window.partitionBy("match_id", "innings_no", "striker")
+    so_far = batter.orderBy("over_id", "ball_id").rowsBetween(Window.unboundedPreceding, 0)
+    runs = nz("runs_scored").cast("long")
+    scored = d.withColumn("score", F.sum(runs).over(so_far)).select(
+        "match_id",
+        "innings_no",
+        "striker",
+        F.expr(f"score div {step}").alias("reached"),
+        (F.col("score") - runs).alias("before"),
+        F.count_if(nz("wides") == 0).over(so_far).alias("balls"),
+        F.sum(runs).over(batter).alias("final_score"),
+    )
+    passed = scored.withColumn("first", F.expr(f"before div {step}") + 1).where(F.col("first") <= F.col("reached"))
+    return passed.select(
+        "match_id",
+        "innings_no",
+        "striker",
+        F.explode(F.expr(f"sequence(int(first * {step}), int(reached * {step}), {step})")).alias("milestone"),
+        "balls",
+        "final_score",
+    )

@@ -19,7 +19,6 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +29,7 @@ from matchlytics.plans.publish import (
     create_external_once,
     publish_managed,
     refresh_table,
+    run_concurrently,
     write_parquet,
 )
 from matchlytics.plans.report_sql import PUBLISHED_REPORTS, SESSION_REPORTS, run_reports
@@ -122,28 +122,46 @@ def publish_enriched_tables(
     enriched = enrich(tables or load_tables(spark, base), as_of=as_of)
     ensure_database(spark, database, out_root)
     layout = partition_by or {}
-    _run_concurrently(
+    run_concurrently(
         lambda item: publish_table(spark, item[0], item[1], out_root, database, layout.get(item[0])),
         list(enriched.as_dict().items()),
     )
-    names = {name: managed_table(database, name) for name in SOURCE_NAMES}
-    reports = run_reports(spark, PUBLISHED_REPORTS, names)
-    _run_concurrently(
-        lambda item: write_parquet(item[1], f"{out_root}/reports/{item[0]}"), list(reports.items())
-    )
+    published_table_reports(spark, out_root, database)
     return published_counts(spark, out_root, database)
 
 
-def _run_concurrently(step, items: list) -> None:
-    """Run independent ``step(item)`` calls as concurrent Spark jobs; re-raise the first failure.
+# What :func:`published_table_reports` sums for each report, to tell one run from another.
+REPORT_MEASURES = {
+    "season_batting_by_position": "total_runs",
+    "powerplay_bowling_economy": "total_wickets",
+    "toss_impact_by_match": "int(match_outcome = 'Won')",
+    "batting_in_wins": "innings_played",
+    "venue_scores": "highest_score",
+    "dismissal_frequency": "frequency",
+    "team_toss_performance": "wins_after_toss",
+    "match_scorecard": "total_runs",
+}
 
-    Each table's own writes stay in order inside its call, so a failure
-    leaves every object either untouched, complete, or about to be replaced
-    by the next run.
+
+def published_table_reports(spark: SparkSession, out_root: str, database: str) -> DataFrame:
+    """Run the eight reports over the managed tables of an earlier publish and save each as a Parquet folder.
+
+    The tables are only read.  Returns ``report``, ``row_count`` and ``measure_total`` of what was saved.
     """
-    with ThreadPoolExecutor(max_workers=max(1, len(items))) as pool:
-        for future in [pool.submit(step, item) for item in items]:
-            future.result()
+    names = {name: managed_table(database, name) for name in SOURCE_NAMES}
+    reports = run_reports(spark, PUBLISHED_REPORTS, names)
+    run_concurrently(
+        lambda item: write_parquet(item[1], f"{out_root}/reports/{item[0]}"), list(reports.items())
+    )
+    totals = [
+        spark.read.schema(df.schema).parquet(f"{out_root}/reports/{name}").agg(
+            F.lit(name).alias("report"),
+            F.count(F.lit(1)).alias("row_count"),
+            F.coalesce(F.sum(F.expr(REPORT_MEASURES[name])).cast("long"), F.lit(0)).alias("measure_total"),
+        )
+        for name, df in reports.items()
+    ]
+    return reduce(DataFrame.unionAll, totals)
 
 
 def session_reports(
@@ -158,7 +176,7 @@ def session_reports(
     for name, df in enriched.as_dict().items():
         df.createOrReplaceTempView(name)
     reports = run_reports(spark, SESSION_REPORTS, {name: name for name in SOURCE_NAMES})
-    _run_concurrently(lambda df: df.write.format("noop").mode("overwrite").save(), list(reports.values()))
+    run_concurrently(lambda df: df.write.format("noop").mode("overwrite").save(), list(reports.values()))
     return reports
 
 

@@ -27,6 +27,7 @@ Three sinks, each safe to rerun after a stop part way:
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +35,7 @@ from pyspark.sql import functions as F
 # ------------------------------------------------------------------- storage
 
 
-def _hadoop_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
     sc = spark.sparkContext
     p = sc._jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(sc._jsc.hadoopConfiguration()), p
@@ -42,7 +43,7 @@ def _hadoop_path(spark: SparkSession, path: str):
 
 def has_data_files(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists and holds anything other than hidden (``_``/``.``) entries."""
-    fs, p = _hadoop_path(spark, path)
+    fs, p = hadoop_path(spark, path)
     if not fs.exists(p):
         return False
     return any(
@@ -52,7 +53,7 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
 
 def data_file_count(spark: SparkSession, path: str) -> int:
     """Number of visible data files directly inside ``path``."""
-    fs, p = _hadoop_path(spark, path)
+    fs, p = hadoop_path(spark, path)
     return sum(
         1
         for st in fs.listStatus(p)
@@ -154,16 +155,16 @@ def _move_staged_rows(spark: SparkSession, location: str) -> None:
     The mark of a complete write goes last, so a stopped move is finished by
     the next call.
     """
-    fs, target = _hadoop_path(spark, location)
+    fs, target = hadoop_path(spark, location)
     if not fs.exists(target):
         return
 
     def move(source, destination: str) -> None:
-        if not fs.rename(source, _hadoop_path(spark, destination)[1]):
+        if not fs.rename(source, hadoop_path(spark, destination)[1]):
             raise OSError(f"could not move {source.toString()} to {destination}")
 
     for folder in [st.getPath() for st in fs.listStatus(target) if st.getPath().getName().startswith(STAGED)]:
-        mark = _hadoop_path(spark, f"{folder.toString()}/{WRITTEN}")[1]
+        mark = hadoop_path(spark, f"{folder.toString()}/{WRITTEN}")[1]
         if not fs.exists(mark):
             continue
         for st in fs.listStatus(folder):
@@ -202,3 +203,15 @@ def create_external_once(
 def refresh_table(spark: SparkSession, table: str) -> None:
     """Drop cached metadata and file listings of ``table`` so new files are seen."""
     spark.catalog.refreshTable(table)
+
+
+def run_concurrently(step, items: list) -> None:
+    """Run independent ``step(item)`` calls as concurrent Spark jobs; re-raise the first failure.
+
+    Each table's own writes stay in order inside its call, so a failure
+    leaves every object either untouched, complete, or about to be replaced
+    by the next run.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(items))) as pool:
+        for future in [pool.submit(step, item) for item in items]:
+            future.result()

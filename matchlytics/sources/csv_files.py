@@ -17,6 +17,8 @@ Every value the default rules produce is also produced by the lenient ones.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, IntegerType, LongType, StringType, StructType
@@ -67,10 +69,13 @@ def convert_cell(cell: Column, target, lenient: bool = False) -> Column:
     return F.when(cell.rlike(DECIMAL_TEXT), cell.try_cast(target))
 
 
-def convert_cells(texts: DataFrame, schema: StructType, lenient: bool = False) -> DataFrame:
-    """Convert the text columns of ``texts`` to ``schema``'s types, column by column."""
+def convert_cells(
+    texts: DataFrame, schema: StructType, lenient: bool = False, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The columns ``keep`` as they are, and ``schema``'s converted from text to their types."""
     return texts.select(
-        *(convert_cell(F.col(f.name), f.dataType, lenient).alias(f.name) for f in schema.fields)
+        *keep,
+        *(convert_cell(F.col(f.name), f.dataType, lenient).alias(f.name) for f in schema.fields),
     )
 
 
@@ -136,11 +141,11 @@ def field_count(line: Column) -> Column:
 
 
 def parse_lines(lines: DataFrame, schema: StructType = MATCHES) -> DataFrame:
-    """Text cells of each data line, by position, plus ``file_name`` and ``fields`` (the field count)."""
+    """Text cells of each data line, by position, after ``file_name``, ``line_no``, ``line`` and ``fields`` (their count)."""
     cells = F.from_csv(F.col("line"), text_schema(schema).simpleString(), {"mode": "PERMISSIVE", "escape": '"'})
     return data_lines(lines).select(
-        "file_name", field_count(F.col("line")).alias("fields"), cells.alias("c")
-    ).select("file_name", "fields", "c.*")
+        "file_name", "line_no", "line", field_count(F.col("line")).alias("fields"), cells.alias("c")
+    ).select("file_name", "line_no", "line", "fields", "c.*")
 
 
 def cell_rejections(lines: DataFrame, schema: StructType = MATCHES) -> DataFrame:

@@ -132,6 +132,40 @@ def test_win_probability_beats_the_base_rate(spark, sf01):
     assert model <= base
 
 
+def test_chase_probabilities_beat_the_base_rate(spark, sf01):
+    matches, b = read_table(spark, sf01, "matches"), read_table(spark, sf01, "ball_by_ball")
+    decided = matches.dropDuplicates().where(F.col("win_type").isin("runs", "wickets"))
+    decided = decided.select("match_id", "season_year", (F.col("win_type") == "wickets").alias("won")).distinct()
+    overs = b.where("innings_no = 2").select("match_id", "over_id").distinct().join(decided, "match_id").collect()
+    train = [r.won for r in overs if 2008 <= r.season_year <= 2015]
+    scored = {(r.match_id, r.over_id): r.won for r in overs if 2016 <= r.season_year <= 2017}
+    p = {(r.match_id, r.over_id): r.p_chase_win for r in M.chase_win_probability(matches, b).collect()}
+    assert p.keys() == scored.keys() and len({m for m, _ in p}) >= 300
+
+    def loss(prob, won):
+        return -math.log(max(prob if won else 1 - prob, 1e-12))
+
+    model = sum(loss(p[k], won) for k, won in scored.items())
+    base = sum(loss(sum(train) / len(train), won) for won in scored.values())
+    print("log loss against the base rate:", model / base)
+    assert model <= 0.95 * base
+
+
+def test_chase_probabilities_see_nothing_of_the_future(spark, sf001):
+    matches, b = read_table(spark, sf001, "matches"), read_table(spark, sf001, "ball_by_ball")
+    later = (F.col("season") >= 2016) & (F.col("innings_no") == 2) & (F.col("over_id") > 8)
+    changed = b.withColumn("runs_scored", F.when(later, 6).otherwise(F.col("runs_scored")))
+    scored = F.col("season_year") >= 2016
+    results = {"match_winner": "team1", "win_margin": "1", "manofmatch": "'nobody'", "outcome_type": "'Result'"}
+    hidden = matches.withColumns({c: F.when(scored, F.expr(v)).otherwise(F.col(c)) for c, v in results.items()})
+    hidden = hidden.withColumn("win_type", F.when(scored & F.col("win_type").isin("runs", "wickets"), "runs").otherwise(F.col("win_type")))
+
+    def early(m, d):
+        return {(r.match_id, r.over_id): r.p_chase_win for r in M.chase_win_probability(m, d).where("over_id <= 8").collect()}
+
+    assert early(hidden, changed) == pytest.approx(early(matches, b), abs=1e-9)
+
+
 def test_first_innings_forecast_beats_the_mean(spark, sf01):
     b = read_table(spark, sf01, "ball_by_ball")
     feats = M.first_innings_features(b).collect()

@@ -27,6 +27,7 @@ from matchlytics.operators import careers as C
 from matchlytics.operators import innings as I
 from matchlytics.operators import quality as Q
 from matchlytics.operators import records as REC
+from matchlytics.operators import run_value as RV
 from matchlytics.operators import teams as T
 from matchlytics.schemas import BALL_BY_BALL, MATCHES, PLAYER, PLAYER_MATCH, TEAM
 from tests.golden import _frame
@@ -209,3 +210,23 @@ def test_appearances(spark):
     assert found(T.squad_age_profile(squad), "player_team", "appearances", "mean_age", "veterans") == [
         ("Alpha", 2, 35.0, 1), ("Beta", 1, 36.0, 1), (None, 1, 20.0, 0),
     ]
+
+
+def test_milestones(spark):
+    runs = [48, 0, 1, 0, 7, None, 95, 1]  # after each ball: 48, 48, 49, 49, 56, 56, 151, 152
+    balls = [ball(1, 1 + n // 4, n, 1, 2, 9, scored, wides=int(n == 1)) for n, scored in enumerate(runs)]
+    balls += [balls[4], ball(2, 1, 1, 1, 2, 9, 50, wides=None), ball(2, 1, 2, 3, 2, 9, 49)]
+    out = REC.batting_milestones(_frame(spark, BALL_BY_BALL, balls))
+    assert found(out, "innings_no", "striker", "milestone", "balls", "final_score") == [
+        (1, 1, 100, 6, 152), (1, 1, 150, 6, 152), (1, 1, 50, 4, 152), (2, 1, 50, 1, 50),
+    ]
+
+
+def test_run_values(spark):
+    # Two innings of one over.  Both expect 4 runs at the start; after a wicket, 1 run.
+    balls = [ball(1, 1, 1, 1, 2, 9, 0, player_out=1), ball(1, 1, 2, 3, 2, 9, 1)]
+    balls += [ball(1, 1, 1, 1, 2, 8, 4, extra_runs=3) | {"match_id": 2}, balls[0]]
+    out = RV.player_run_value(_frame(spark, BALL_BY_BALL, balls))
+    assert found(out, "player_id", "batting_value", "bowling_value", "balls_batted", "balls_bowled") == [
+        (1, 0.0, 0.0, 2, 0), (3, 0.0, 0.0, 1, 0), (8, 0.0, -3.0, 0, 1), (9, 0.0, 3.0, 0, 2),
+    ]

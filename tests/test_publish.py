@@ -49,8 +49,8 @@ def test_managed_overwrite_replaces_every_partition(spark, database):
 
 def test_session_reports_run_all_seven(spark, sf0001, monkeypatch):
     ran = []
-    concurrently = L._run_concurrently
-    monkeypatch.setattr(L, "_run_concurrently", lambda step, items: (ran.extend(items), concurrently(step, items)))
+    concurrently = L.run_concurrently
+    monkeypatch.setattr(L, "run_concurrently", lambda step, items: (ran.extend(items), concurrently(step, items)))
     reports = L.session_reports(spark, sf0001, as_of="2024-01-01")
     assert len(reports) == 7 and ran == list(reports.values())
 
