@@ -101,7 +101,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
 
     Returns one row per row of ``docs`` (doc_id, text): doc_id, n_words, n_hit
     (words inside any occurrence of a window), n_items, items_sha256 (of the item
-    ids sorted as text and joined by commas) and contaminated.
+    ids sorted as text and joined by commas), contaminated and text_key (the text's
+    xxhash64, which tells rows apart where ids repeat).
 
     A null text, like an empty one, has no words and is never contaminated.
     Items without words match nothing; items without an id mark words but are not
@@ -161,5 +162,6 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
             F.size(items).cast("long").alias("n_items"),
             F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
             (hit > 0).alias("contaminated"),
+            "text_key",
         )
     )

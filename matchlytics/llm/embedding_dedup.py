@@ -68,14 +68,16 @@ def _crossings(points: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.nd
 def fit_grid(sample: np.ndarray, vectors: int, similarity: float, recall: float) -> Grid:
     """Codebooks from unit vectors, and the radius within which ``recall`` of neighbours are met.
 
-    The neighbours tried are at the similarity limit exactly, the hardest ones to meet.
+    The neighbours tried are at the similarity limit exactly, the hardest ones to meet.  Each is a
+    vector turned towards another one of the sample, because neighbours differ along the directions in
+    which the data vary.  Those may be few, and then lead across more borders than random ones.
     """
     rng = np.random.default_rng(7)
     half = sample.shape[1] // 2
     size = int(np.clip(2 ** round(np.log2(max(1, vectors / PER_CELL)) / 2), *CODEWORDS))
     first, second = (fit_codebook(x, size, rng) for x in (sample[:, :half], sample[:, half:]))
     near = sample[rng.permutation(len(sample))[:4096]]
-    turn = rng.standard_normal(near.shape)
+    turn = sample[rng.integers(len(sample), size=len(near))] + 1e-6 * rng.standard_normal(near.shape)
     turn -= (turn * near).sum(1)[:, None] * near
     turn /= np.maximum(np.linalg.norm(turn, axis=1), 1e-12)[:, None]
     moved = similarity * near + np.sqrt(1 - similarity**2) * turn

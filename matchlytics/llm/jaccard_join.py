@@ -260,7 +260,8 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     Two documents link when their sets of ``words``-word shingles have at least
     ``percent`` per cent of their union in common.  Returns one row per row of
     ``docs``: doc_id, n_shingles and component_id, the smallest doc_id that links
-    lead to.
+    lead to.  text_key (the text's xxhash64) and component_key tell rows and components apart where
+    ids repeat or are missing.
 
     A text of fewer words is a single shingle.  A document without words, or
     with a null text, links with nothing and is its own component.  Repeated rows
@@ -287,6 +288,8 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     )
     named = stored(named, "named_sets")
     smallest = named.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = stored(named.join(smallest, "component").select("set_key", "component_id"), "named_sets")
+    named = stored(named.join(smallest, "component").select("set_key", "component_id", "component"), "named_sets")
     own = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    return sets.join(named, "set_key", "left").select("doc_id", "n_shingles", own.alias("component_id"))
+    return sets.join(named, "set_key", "left").select(
+        "doc_id", "n_shingles", own.alias("component_id"), "text_key", F.col("component").alias("component_key")
+    )

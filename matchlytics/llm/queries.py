@@ -85,7 +85,8 @@ def token_file_contents(spark: SparkSession, base: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, base: str) -> DataFrame:
     """Words and items of the benchmark found in every document."""
-    return decontamination.find_contamination(_table(spark, base, "documents"), _table(spark, base, "benchmark"))
+    found = decontamination.find_contamination(_table(spark, base, "documents"), _table(spark, base, "benchmark"))
+    return found.drop("text_key")
 
 
 def documents_without_shared_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -95,7 +96,8 @@ def documents_without_shared_lines(spark: SparkSession, base: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, base: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their four-word shingles."""
-    return jaccard_join.jaccard_components(_table(spark, base, "documents"), words=4, percent=85)
+    groups = jaccard_join.jaccard_components(_table(spark, base, "documents"), words=4, percent=85)
+    return groups.select("doc_id", "n_shingles", "component_id")
 
 
 def near_duplicate_embeddings(spark: SparkSession, base: str) -> DataFrame:

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 CHUNK_DOCS = 1 << 15
 HASH_BITS = 48  # of a shingle's hash; the upper 16 bits hold its document while sorting
 
