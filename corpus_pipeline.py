@@ -39,24 +39,39 @@ def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     ).select(*docs.columns)
 
 
+def _rows_in(docs: DataFrame, rows: DataFrame, how: str) -> DataFrame:
+    """``docs`` joined with stored ``rows`` (doc_id, text_key): a decision holds for an id and its text together."""
+    keys = sent_if_small(rows.select(F.col("doc_id").alias("_row_id"), F.col("text_key").alias("_row_text")))
+    same = docs["doc_id"].eqNullSafe(F.col("_row_id")) & (F.xxhash64(docs["text"]) == F.col("_row_text"))
+    return docs.join(keys, same, how).select(*docs.columns)
+
+
 def keep_first_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group that shares 80 % of its five-word shingles."""
-    groups = jaccard_join.jaccard_components(docs, words=5, percent=80)
-    later = stored(groups.where("doc_id <> component_id").select("doc_id").distinct(), "later_duplicates")
-    kept = docs.join(sent_if_small(later), "doc_id", "left_anti").select(*docs.columns)
-    # Rows that repeat an id and its text are copies too.
-    repeated = stored(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated_ids")
-    repeated = sent_if_small(repeated)
-    again = kept.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id", "text"])
-    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).union(again)
+    """Keep one document of each group that shares 80 % of its five-word shingles: that with the smallest id.
+
+    Documents without an id give way to others.  Of rows that repeat an id and its text one stays, and
+    documents without words all stay.
+    """
+    groups = jaccard_join.jaccard_components(docs, words=5, percent=80).where("component_key is not null")
+    members = groups.groupBy("component_key", "doc_id", "text_key").agg(F.count("*").alias("rows"))
+    members = stored(members, "similar_documents")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")
+    kept = members.groupBy("component_key").agg(F.min_by("text_key", order).alias("kept_text"), F.min("doc_id").alias("kept_id"))
+    judged = members.join(kept, "component_key")
+    first = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("text_key") == F.col("kept_text"))
+    later = stored(judged.where(~first).select("doc_id", "text_key"), "later_duplicates")
+    repeated = stored(judged.where(first & (F.col("rows") > 1)).select("doc_id", "text_key"), "repeated_rows")
+    unlike = _rows_in(docs, later, "left_anti")
+    once = _rows_in(unlike, repeated, "left_semi").dropDuplicates(["doc_id", "text"])
+    return _rows_in(unlike, repeated, "left_anti").union(once)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which a window of ten benchmark words occurs."""
+    """Drop documents in which a window of ten benchmark words occurs; null texts stay."""
     benchmark = spark.read.parquet(table_path(sf_dir, "benchmark"))
     found = decontamination.find_contamination(docs, benchmark).where("contaminated")
-    leaks = stored(found.select("doc_id").distinct(), "contaminated_documents")
-    return docs.join(sent_if_small(leaks), "doc_id", "left_anti").select(*docs.columns)
+    leaks = stored(found.select("doc_id", "text_key").distinct(), "contaminated_documents")
+    return _rows_in(docs, leaks, "left_anti")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
