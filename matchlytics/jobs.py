@@ -25,7 +25,9 @@ from matchlytics.operators import ratings as RT
 from matchlytics.operators import records as REC
 from matchlytics.operators import reports as R
 from matchlytics.operators import run_value as RV
+from matchlytics.operators import spelling as SP
 from matchlytics.operators import teams as T
+from matchlytics.plans import aligned as AL
 from matchlytics.plans import league as L
 from matchlytics.schemas import ALL_SCHEMAS, BALL_BY_BALL
 from matchlytics.session import fresh_location
@@ -474,3 +476,23 @@ def player_run_value(spark: SparkSession, base: str) -> DataFrame:
 
 def chase_win_probability(spark: SparkSession, base: str) -> DataFrame:
     return M.chase_win_probability(_matches(spark, base), _deliveries(spark, base))
+
+
+def near_match_names(spark: SparkSession, base: str) -> DataFrame:
+    t = load_tables(spark, base)
+    return SP.near_match_names(t.ball_by_ball, t.matches, t.player, t.team)
+
+
+def match_aligned_publish(
+    spark: SparkSession, base: str, parts: int = 16, database: str | None = None
+) -> DataFrame:
+    """Publish deliveries and appearances by match, by default into a new database under the shared folder."""
+    if database is None:
+        database = f"by_match_{uuid.uuid4().hex[:12]}"
+        L.ensure_database(spark, database, fresh_location(spark, "by_match"))
+    tables = {
+        "ball_by_ball": E.enrich_ball_by_ball(read_table(spark, base, "ball_by_ball")),
+        "player_match": E.enrich_player_match(read_table(spark, base, "player_match"), as_of=PINNED_AS_OF),
+    }
+    AL.publish_by_match(spark, tables, database, parts)
+    return AL.match_parts(spark, {"ball_by_ball": "deliveries", "player_match": "appearances"}, database, parts)
