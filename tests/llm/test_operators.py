@@ -134,7 +134,7 @@ def test_contamination(spark, docs):
         digest = hashlib.sha256(",".join(sorted(map(str, found))).encode()).hexdigest()
         want.append((doc_id, len(all_words), len(hit), len(found), digest, bool(hit)))
     got = decontamination.find_contamination(docs, benchmark)
-    assert rows_of(got, *got.columns) == sorted(want, key=repr)
+    assert rows_of(got, *got.drop("text_key").columns) == sorted(want, key=repr)
     assert not decontamination.find_contamination(docs, benchmark.limit(0)).where("contaminated").count()
 
 
