@@ -32,6 +32,7 @@ from matchlytics.session import fresh_location
 
 MAGIC = b"MTOK1\n"
 IDS_PER_BLOCK = 1 << 18
+BYTES_PER_READ = 8 << 20  # of coded ids that one task decodes
 ID_BLOCKS = "part int, block int, before long, n_ids long, doc_ids array<long>, lengths array<int>, ids binary"
 ID_BLOCK_TYPES = pa.schema(
     [
@@ -214,4 +215,6 @@ def read_token_files(folder: str, blocks: DataFrame) -> DataFrame:
                 ]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    return blocks.repartition("file", "offset").sortWithinPartitions("file", "offset").mapInArrow(read, DOCUMENTS)
+    # The blocks' addresses are tiny, so without a number Spark would merge them all into one task.
+    tasks = -(-(blocks.agg(F.sum("length")).first()[0] or 1) // BYTES_PER_READ)
+    return blocks.repartition(tasks, "file", "offset").sortWithinPartitions("file", "offset").mapInArrow(read, DOCUMENTS)

@@ -13,6 +13,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from matchlytics.llm import components, decontamination, embedding_dedup, huffman, jaccard_join, line_dedup
 from matchlytics.llm import lm_scoring, packing, queries, sharding, token_files, toxicity, warc
@@ -191,6 +192,13 @@ def run_sizes(plan, histogram):
             yield run, after - run.first_rank
 
 
+def test_token_files_are_read_by_several_tasks(docs, monkeypatch):
+    monkeypatch.setattr(token_files, "IDS_PER_BLOCK", 500)
+    monkeypatch.setattr(token_files, "BYTES_PER_READ", 4000)
+    got = token_files.read_token_files(*token_files.write_token_files(docs, tokenizer_path("word_bpe_49k.json")))
+    assert got.withColumn("task", F.spark_partition_id()).select("task").distinct().count() > 3
+
+
 def test_token_files_round_trip(docs, nothing, monkeypatch):
     monkeypatch.setattr(token_files, "IDS_PER_BLOCK", 500)
     path = tokenizer_path("word_bpe_49k.json")
