@@ -12,6 +12,11 @@ Similar sketches agree in several parts, so each may leave out that many less on
 of its most frequent parts (the prefix filter).  This drops the parts that
 unrelated documents share because of a common line.
 
+Two similar sets may agree in nothing but parts that are empty in both.  Joining on
+"this part is empty" would bring unrelated small sets together, so sets with that many empty
+parts are dealt anew by another hash, all of them alike.  Only what is still crowded
+after the last deal, one set in many billions, joins on its empty parts.
+
 Documents with equal sets are joined once.  What agrees forms clusters, within
 which sets are compared in full: in one task where a cluster fits a block.  In a
 larger one every set is first compared with the most central one, and only
@@ -34,6 +39,7 @@ from matchlytics.llm.storage import sent_if_small, stored
 
 BAND_WIDTH = 1.3  # how much wider a band is than the sizes of two sets that may link
 BLOCK = 1024  # sets compared with each other at once
+LAST_DEAL = 7  # how often a set may be dealt anew because it fills too few parts
 
 
 class Band(NamedTuple):
@@ -90,14 +96,24 @@ def document_sets(docs: DataFrame, words: int) -> DataFrame:
     )
 
 
-def _sketch(band: Band, number: int, starts: np.ndarray, hashes: np.ndarray, docs: np.ndarray) -> tuple:
-    """(key, document, frequent parts it may leave out) for each part of ``docs``' sketches in ``band``."""
+class Parts(NamedTuple):
+    """Keys of sketch parts, the document of each, how many frequent ones it may leave out, and who is to deal again."""
+
+    keys: np.ndarray
+    owners: np.ndarray
+    left_out: np.ndarray
+    crowded: np.ndarray
+
+
+def _sketch(band: Band, label: int, deal: int, starts: np.ndarray, hashes: np.ndarray, docs: np.ndarray) -> Parts:
+    """The parts of ``docs``' sketches in ``band``, dealt in the way that ``deal`` numbers."""
     sizes = starts[docs + 1] - starts[docs]
     many = int(sizes.sum())
     inside = np.repeat(starts[docs] - np.cumsum(sizes) + sizes, sizes) + np.arange(many)
     own = hashes[inside]
     # Sort by document and part; the hash's other 32 bits ride along.
-    part = (own >> np.uint64(16)) * np.uint64(band.parts) >> np.uint64(32)
+    drawn = own >> np.uint64(16) if deal == 0 else mix(own + mix(np.uint64([deal]))) >> np.uint64(32)
+    part = drawn * np.uint64(band.parts) >> np.uint64(32)
     place = np.repeat(np.arange(len(docs), dtype=np.uint64), sizes) * np.uint64(band.parts) + part
     order = np.argsort(place, kind="stable")
     place, own = place[order], mix(own[order])
@@ -105,17 +121,18 @@ def _sketch(band: Band, number: int, starts: np.ndarray, hashes: np.ndarray, doc
     value = np.bitwise_xor.reduceat(own, first)
     place = place[first]
     owner = (place // np.uint64(band.parts)).astype(np.int64)
-    label = np.uint64(number << 32) + place % np.uint64(band.parts)
-    keys, owners = [mix(value + mix(label))], [docs[owner]]
-    # Where every agreeing part may be empty, the empty parts have to join as well.
+    marks = np.uint64(label << 32) + place % np.uint64(band.parts)
+    keys, owners = [mix(value + mix(marks))], [docs[owner]]
     blank = band.parts - np.bincount(owner, minlength=len(docs))
     left_out = [np.maximum(band.spare - blank, 0)[owner]]
-    for i in np.flatnonzero(blank > band.spare):
-        empty = np.setdiff1d(np.arange(band.parts), place[owner == i] % np.uint64(band.parts))
-        keys.append(mix(mix(np.uint64(number << 32) + empty.astype(np.uint64))))
-        owners.append(np.full(len(empty), docs[i]))
-        left_out.append(np.zeros(len(empty), np.int64))
-    return np.concatenate(keys), np.concatenate(owners), np.concatenate(left_out)
+    crowded = np.flatnonzero(blank > band.spare)
+    if deal == LAST_DEAL:
+        for i in crowded:
+            empty = np.setdiff1d(np.arange(band.parts), place[owner == i] % np.uint64(band.parts))
+            keys.append(mix(mix(np.uint64(label << 32) + empty.astype(np.uint64))))
+            owners.append(np.full(len(empty), docs[i]))
+            left_out.append(np.zeros(len(empty), np.int64))
+    return Parts(np.concatenate(keys), np.concatenate(owners), np.concatenate(left_out), docs[crowded])
 
 
 def sketch_parts(docs: DataFrame, words: int, bands: list[Band]) -> DataFrame:
@@ -131,10 +148,13 @@ def sketch_parts(docs: DataFrame, words: int, bands: list[Band]) -> DataFrame:
                 seen = np.union1d(seen, fresh)
                 for number, band in enumerate(bands):
                     own = at[(sizes[at] >= band.low) & (sizes[at] <= band.high)]
-                    if len(own):
-                        keys, owners, left_out = _sketch(band, number, starts, hashes, own)
+                    for deal in range(LAST_DEAL + 1):
+                        if not len(own):
+                            break
+                        label = deal * len(bands) + number
+                        keys, owners, left_out, own = _sketch(band, label, deal, starts, hashes, own)
                         columns = [keys.view(np.int64), sets[owners].view(np.int64)]
-                        columns += [np.full(len(keys), number, np.int16), left_out.astype(np.int16)]
+                        columns += [np.full(len(keys), label, np.int16), left_out.astype(np.int16)]
                         yield pa.RecordBatch.from_arrays(
                             [pa.array(c) for c in columns], ["key", "set_key", "band", "left_out"]
                         )
