@@ -5,8 +5,8 @@ share a slot.  Bytes are summed per slot and slots are assigned to shards so
 that the shards' bytes come out nearly equal.  Rebalancing edits the map and
 moves as few slots as it can; records never change their slot.
 
-A slot that holds far more than its share (a text copied very often) would
-unbalance any shard.  It is split into parts by record id, and the map has one
+A slot that exceeds a whole shard (a text copied very often) would unbalance
+any map.  It alone is split into parts by record id, and the map has one
 entry for each part.
 """
 
@@ -24,8 +24,6 @@ SLOT_MAP = "version int, slot int, part int, parts int, shard int, bytes long"
 PLACE = ("size", "virtual_slot", "part", "shard", "slot")
 RECORD_OVERHEAD = 8
 DOCUMENTS_PER_BLOCK = 10_000  # numbered by one task at a time
-# A slot is split where it exceeds this fraction of a shard.
-LARGEST_PIECE = 1 / 8
 
 Piece = tuple[int, int]  # slot, part
 
@@ -100,7 +98,7 @@ def slot_map(records: DataFrame, shards: int, earlier: DataFrame | None = None)
     part, whatever the number of records, and is what gets stored.
     """
     by_slot = {r[0]: r[1] for r in records.groupBy("virtual_slot").agg(F.sum("size")).collect()}
-    largest = max(1.0, LARGEST_PIECE * sum(by_slot.values()) / shards)
+    largest = max(1.0, sum(by_slot.values()) / shards)
     before = earlier.collect() if earlier is not None else []
     parts = {r["slot"]: r["parts"] for r in before if r["parts"] > 1}
     for slot, size in by_slot.items():
@@ -134,7 +132,7 @@ def shard_documents(docs: DataFrame, shards: int = 24, slots: int = 8192) -> tup
     document has its size, virtual_slot, part, shard, and ``slot``, its gapless
     place in the shard; these replace columns of the same names.  Write the
     documents with ``partitionBy("shard")`` to get a folder for each shard.
-    Equal texts share a shard unless their copies alone fill an eighth of one.
+    Equal texts share a shard unless their slot holds more than a whole one.
     Null ids and texts and repeated rows are allowed; an empty table gives an
     empty map and no documents.
     """
