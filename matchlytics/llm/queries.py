@@ -108,8 +108,8 @@ def near_duplicate_embeddings(spark: SparkSession, base: str) -> DataFrame:
 def likeness_to_good_documents(spark: SparkSession, base: str) -> DataFrame:
     """Every document's loss under a model of good-quality documents, less that under one of all."""
     docs, labels = _table(spark, base, "documents"), _table(spark, base, "labels")
-    good = stored(labels.where("quality = 1").select("doc_id").distinct(), "good_documents")
-    return lm_scoring.score_documents(docs, docs.join(sent_if_small(good), "doc_id", "left_semi"))
+    good = stored(labels.where("quality = 1").select("doc_id", F.lit(True).alias("good")).distinct(), "good_documents")
+    return lm_scoring.score_documents(docs.join(sent_if_small(good), "doc_id", "left"), F.col("good"))
 
 
 def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:

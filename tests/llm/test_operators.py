@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import math
 import os
 import random
 import re
 import zlib
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -318,10 +320,45 @@ def test_embeddings_link_like_brute_force(spark):
 def test_scores_prefer_the_target(spark, docs, nothing):
     rows = [(i, ("zzxx qqzz " if i % 2 else "banana nab ") * 30) for i in range(40)]
     frame = spark.createDataFrame([*rows, (90, None), (91, "")], "doc_id long, text string")
-    got = {r.doc_id: r.loss_difference for r in lm_scoring.score_documents(frame, frame.where("doc_id % 2 = 1 and doc_id < 40")).collect()}
+    got = {r.doc_id: r.loss_difference for r in lm_scoring.score_documents(frame, F.expr("doc_id % 2 = 1 and doc_id < 40")).collect()}
     assert all((got[i] < 0) == (i % 2 == 1) for i in range(40)) and got[90] == got[91] == 0
-    assert lm_scoring.score_documents(docs, nothing).count() == len(texts())
-    assert lm_scoring.score_documents(nothing, docs).count() == 0
+    unwanted = lm_scoring.score_documents(docs, F.lit(False)).collect()
+    assert len(unwanted) == len(texts()) and {r.loss_difference for r in unwanted} == {0}
+    assert lm_scoring.score_documents(nothing, F.lit(True)).count() == 0
+
+
+@pytest.mark.parametrize("frequent", [2.0**-16, 0.004, 2.0])
+def test_scores_equal_a_plain_count(docs, monkeypatch, frequent):
+    """Whichever words count as frequent, the scores are those of plain dictionaries."""
+    monkeypatch.setattr(lm_scoring, "FREQUENT", frequent)
+    grams = []
+    for _, text in texts():
+        words = (text or "").lower().split()
+        grams.append((len(words), Counter(words) + Counter(zip(words, words[1:]))))
+    wanted = [i is not None and i % 3 == 0 for i, _ in texts()]
+    everything = sum((g for _, g in grams), Counter())
+    chosen = sum((g for (_, g), w in zip(grams, wanted) if w), Counter())
+    scale = sum(chosen.values()) / sum(everything.values())
+
+    def loss(gram, own: int, w: bool) -> float:
+        return math.log((everything[gram] - own) * scale + 0.5) - math.log(chosen[gram] - own * w + 0.5)
+
+    want = [
+        (i, n, sum(own * loss(gram, own, w) for gram, own in g.items()) / max(n, 1))
+        for (i, _), (n, g), w in zip(texts(), grams, wanted)
+    ]
+    got = rows_of(lm_scoring.score_documents(docs, F.col("doc_id") % 3 == 0), "doc_id", "n_words", "loss_difference")
+    want = sorted(want, key=repr)
+    assert [r[:2] for r in got] == [r[:2] for r in want]
+    assert np.allclose([r[2] for r in got], [r[2] for r in want])
+
+
+def test_unrelated_short_texts_share_no_frequent_part(spark):
+    """Sets must not meet merely because the same parts of their sketches are empty."""
+    word = "x -> hex(xxhash64(id, x))"
+    made_up = spark.range(60_000).selectExpr(f"array_join(transform(sequence(1, 8 + id % 9), {word}), ' ') as text")
+    parts = jaccard_join.sketch_parts(made_up, 5, jaccard_join.size_bands(80, 20))
+    assert parts.groupBy("key").agg(F.countDistinct("set_key").alias("sets")).agg(F.max("sets")).first()[0] <= 3
 
 
 def test_toxicity_ignores_who_is_mentioned(spark, docs, nothing):
