@@ -338,13 +338,17 @@ def test_scores_equal_a_plain_count(docs, monkeypatch, frequent):
     wanted = [i is not None and i % 3 == 0 for i, _ in texts()]
     everything = sum((g for _, g in grams), Counter())
     chosen = sum((g for (_, g), w in zip(grams, wanted) if w), Counter())
-    scale = sum(chosen.values()) / sum(everything.values())
+    total = sum(everything.values())
+    scale = sum(chosen.values()) / total
+
+    def counts(gram) -> bool:
+        return isinstance(gram, str) or all(everything[word] >= frequent * total for word in gram)
 
     def loss(gram, own: int, w: bool) -> float:
         return math.log((everything[gram] - own) * scale + 0.5) - math.log(chosen[gram] - own * w + 0.5)
 
     want = [
-        (i, n, sum(own * loss(gram, own, w) for gram, own in g.items()) / max(n, 1))
+        (i, n, sum(own * loss(gram, own, w) for gram, own in g.items() if counts(gram)) / max(n, 1))
         for (i, _), (n, g), w in zip(texts(), grams, wanted)
     ]
     got = rows_of(lm_scoring.score_documents(docs, F.col("doc_id") % 3 == 0), "doc_id", "n_words", "loss_difference")
