@@ -22,14 +22,16 @@ def line_key(line: Column) -> Column:
 
 
 def document_lines(docs: DataFrame, site: str) -> DataFrame:
-    """doc_id, text_key, site, line: the distinct lines of each document that are not blank."""
+    """doc_id, text_key, site, line, share (of the text): the distinct lines of each document that are not blank."""
     lines = F.filter(F.split(F.coalesce("text", F.lit("")), "\n"), lambda x: F.trim(x) != "")
+    described = F.transform(lines, lambda x: F.struct(line_key(x).alias("line"), F.char_length(F.trim(x)).alias("size")))
     return docs.select(
         "doc_id",
         F.xxhash64("text").alias("text_key"),
         F.col(site).alias("site"),
-        F.explode(F.array_distinct(F.transform(lines, line_key))).alias("line"),
-    )
+        F.char_length("text").alias("_length"),
+        F.explode(F.array_distinct(described)).alias("_of"),
+    ).select("doc_id", "text_key", "site", "_of.line", (F.col("_of.size") / F.col("_length")).cast("float").alias("share"))
 
 
 def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
@@ -55,7 +57,7 @@ def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
     return spread.where(sure).select("line", "keeper").union(counted.select("line", "keeper"))
 
 
-def remove_widespread_lines(docs: DataFrame, site: str = "source", min_sites: int = 5) -> DataFrame:
+def remove_widespread_lines(docs: DataFrame, site: str = "source", min_sites: int = 5, most_shared: float | None = None) -> DataFrame:
     """``docs`` without the lines that at least ``min_sites`` sites share; the first document keeps them.
 
     All columns and rows stay; ``text`` loses the lines, and ``lines_removed``
@@ -64,6 +66,11 @@ def remove_widespread_lines(docs: DataFrame, site: str = "source", min_sites: in
     doc_id, so text that was merely copied is not lost.  Null texts stay null,
     a null site counts as none, and documents without an id lose the line unless
     no document with it has an id.  An empty table gives no rows.
+
+    Where several widespread lines make up more than ``most_shared`` of a text, it
+    is a copy of other documents rather than one with boilerplate in it.  Such a
+    text stays whole, so that a later search for near copies still recognises it.
+    By default every text is cut.
     """
     lines = stored(document_lines(docs, site), "lines")
     widespread = stored(widespread_lines(lines, min_sites), "widespread_lines")
@@ -72,7 +79,9 @@ def remove_widespread_lines(docs: DataFrame, site: str = "source", min_sites: in
         lines.join(widespread, "line")
         .where(elsewhere)
         .groupBy(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_text"))
-        .agg(F.collect_set("line").alias("_drop")),
+        .agg(F.collect_set("line").alias("_drop"), F.sum("share").alias("_shared"))
+        .where(F.lit(most_shared is None) | (F.size("_drop") < 2) | (F.col("_shared") <= F.lit(most_shared)))
+        .drop("_shared"),
         "lines_to_drop",
     )
     listed = drops.agg(F.sum(F.size("_drop") + 2)).first()[0] or 0

@@ -294,6 +294,17 @@ def test_shared_lines_stay_in_the_first_document_only(spark, nothing):
     assert line_dedup.remove_widespread_lines(nothing).count() == 0
 
 
+def test_copies_stay_whole_where_asked(spark):
+    """Texts made up here: six near copies of four lines, and six texts with a shared footer."""
+    body = [f"line {i} of a text that was copied" for i in range(3)]
+    rows = [(i, "\n".join([*body, f"edited {i}"]), f"s{i}") for i in range(6)]
+    rows += [(10 + i, f"own words {i}\nthe footer of every site, long as it is", f"s{i}") for i in range(6)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r.doc_id: r.text for r in line_dedup.remove_widespread_lines(frame, most_shared=0.5).collect()}
+    assert all(got[i] == text for i, text, _ in rows[:7]) and all(got[10 + i] == f"own words {i}" for i in range(1, 6))
+    assert line_dedup.remove_widespread_lines(frame).where("text = 'edited 3'").count() == 1
+
+
 def test_embeddings_link_like_brute_force(spark):
     rng = np.random.default_rng(4)
     centres = rng.standard_normal((60, 16))

@@ -36,6 +36,17 @@ def test_one_document_of_each_group_stays(spark):
     assert corpus_pipeline.keep_first_of_similar(spark, frame(spark, rows).limit(0), "").count() == 0
 
 
+def test_widely_copied_documents_leave_one_behind(spark):
+    """Near copies on many sites are still recognised after shared lines were cut."""
+    body = [invented(20 + i, 40) for i in range(5)]
+    rows = [(i, "\n".join([*body, f"seen {i}"]), "en", f"s{i}", 1) for i in range(8)]
+    rows += [(20 + i, f"{invented(40 + i)}\nshared by all sites", "en", f"s{i}", 1) for i in range(8)]
+    cut = corpus_pipeline.remove_shared_lines(spark, spark.createDataFrame(rows, DOCS), "")
+    kept = dict(ids_and_texts(corpus_pipeline.keep_first_of_similar(spark, cut, "")))
+    assert sorted(kept) == [0, *range(20, 28)]
+    assert sum("shared by all sites" in text for text in kept.values()) == 1
+
+
 def test_contaminated_rows_go_and_others_with_their_id_stay(spark, tmp_path):
     item = invented(8, 14)
     spark.createDataFrame([("i1", item)], "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
