@@ -31,8 +31,12 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut lines that several sources share; documents that had nothing else are dropped."""
-    cut = line_dedup.remove_widespread_lines(docs)
+    """Cut lines that several sources share; documents that had nothing else are dropped.
+
+    Near copies of widely copied documents would lose most of their lines here and then
+    pass for different documents, so they go on whole to the search for similar documents.
+    """
+    cut = line_dedup.remove_widespread_lines(docs, most_shared=0.5)
     emptied = (F.col("lines_removed") > 0) & (F.trim(F.regexp_replace("text", "\n", "")) == "")
     return cut.where(~emptied).withColumn(
         "n_chars", F.when(F.col("lines_removed") > 0, F.char_length("text").cast("long")).otherwise(F.col("n_chars"))
