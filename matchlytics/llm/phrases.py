@@ -261,11 +261,14 @@ def strongest_phrases(docs: DataFrame, top: int = 2000, min_count: int = 100) ->
             settled = ranked.where(F.col("rank") == top).select("lang", F.col("score").alias("least"))
             frontier = frontier.join(settled, "lang", "left").where("least is null or bound >= least")
         below, level, levels = bound, stored(frontier.select("lang", "phrase"), "phrase_starts"), []
+        # The filters may let through phrases of the other turn, which would be ranked twice.
+        starts = level.select("lang", F.col("phrase").alias("first"))
         for size in range(2, LONGEST + 1):
             if level.isEmpty():
                 break
             level = count_phrases(blocks, [size], start=_Filter(level), last=last).where(F.col("a") >= min_count)
-            level = stored(level, "phrases")
+            level = level.withColumn("first", F.substring_index("phrase", " ", 1)).join(starts, ["lang", "first"], "left_semi")
+            level = stored(level.select("lang", "phrase", "a"), "phrases")
             levels.append(level)
         if not levels:
             continue

@@ -63,6 +63,14 @@ def test_full_filters_and_small_blocks_change_nothing(spark, monkeypatch):
     assert sorted(map(tuple, found.collect())) == plain(rows, 50, 10)
 
 
+def test_phrases_that_a_full_filter_lets_through_are_ranked_once(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "FILTER_BITS", 32)
+    monkeypatch.setattr(phrases, "FIRST_BOUND", 12_000)
+    rows = texts(120)
+    found = phrases.strongest_phrases(spark.createDataFrame(rows, DOCS).repartition(2), 2000, 10)
+    assert sorted(map(tuple, found.collect())) == plain(rows, 2000, 10)
+
+
 def test_scores_past_64_bits_are_exact(spark):
     many = 3_000_000_000_000_001
     grown = spark.createDataFrame([("en", "p q", many, 7 * many)], "lang string, phrase string, a long, n long")
