@@ -9,20 +9,30 @@ from pyspark.sql import functions as F
 STRENGTHS = "team string, strength double, matches long, wins long"
 
 
-def fit_strengths(wins: np.ndarray, tolerance: float = 1e-12, max_steps: int = 100_000) -> np.ndarray:
+def fit_strengths(wins: np.ndarray, tolerance: float = 1e-9, max_steps: int = 1000) -> np.ndarray:
     """Most probable strengths for ``wins[a, b]``, the matches that team a won against team b.
 
     A team beats another with probability proportional to its strength.  Each also
     has one win and one loss against an imaginary team of strength 1, which keeps
     unbeaten and winless teams finite.  Raises ``RuntimeError`` without convergence.
+
+    Newton's method on the logarithms of the strengths needs few steps however many matches there are.
+    Its steps are shortened so that each makes the results more probable.
     """
-    played, won = wins + wins.T, wins.sum(axis=1) + 1
-    strength = np.ones(len(wins))
+    logs = np.zeros(len(wins))
+    if not len(wins):
+        return logs
     for _ in range(max_steps):
-        after = won / ((played / (strength[:, None] + strength)).sum(axis=1) + 2 / (strength + 1))
-        if np.abs(after / strength - 1).max(initial=0) < tolerance:
-            return after
-        strength = after
+        beats = 1 / (1 + np.exp(logs - logs[:, None]))  # and beats.T is 1 - beats, without its rounding
+        beats_one, loses_to_one = 1 / (1 + np.exp(-logs)), 1 / (1 + np.exp(logs))
+        slope = (wins * beats.T - wins.T * beats).sum(axis=1) + loses_to_one - beats_one
+        shared = (wins + wins.T) * beats * beats.T
+        curve = np.diag(shared.sum(axis=1) + 2 * beats_one * loses_to_one) - shared
+        step = np.linalg.solve(curve, slope)
+        if np.abs(step).max() < tolerance:
+            return np.exp(logs + step)
+        spread = max(step.max(), 0) - min(step.min(), 0)
+        logs = logs + step * (np.log1p(spread) / spread)
     raise RuntimeError(f"team strengths have not converged after {max_steps} steps")
 
 

@@ -62,6 +62,14 @@ def test_team_strengths_solve_the_likelihood(spark, sf001):
         assert expected[team] == pytest.approx(r.wins + 1, abs=1e-6)
 
 
+@pytest.mark.parametrize("matches", [1, 1000, 1_000_000])
+def test_team_strengths_of_long_histories_converge(matches):
+    wins = np.array([[0, 3, 2, 0], [1, 0, 4, 0], [2, 1, 0, 0], [1, 2, 1, 0]]) * float(matches)
+    strength = RT.fit_strengths(wins)
+    expected = (wins + wins.T) * strength[:, None] / (strength[:, None] + strength)
+    assert expected.sum(axis=1) + 2 * strength / (strength + 1) == pytest.approx(wins.sum(axis=1) + 1, rel=1e-9)
+
+
 def test_fits_that_do_not_converge_are_errors(spark):
     with pytest.raises(RuntimeError):
         RT.fit_strengths(np.array([[0.0, 9.0], [1.0, 0.0]]), max_steps=2)
