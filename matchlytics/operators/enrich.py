@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from matchlytics.functions.columns import clean_name, legal_delivery
 from matchlytics.sources.tables import Tables
 
+# Added columns that need a join, with the columns that determine them.
+DERIVED_COLUMNS = {"running_total_runs": ["match_id", "innings_no", "over_id"]}
+
 # --------------------------------------------------------------------- deliveries
 
 

@@ -9,7 +9,8 @@ filled from the Parquet folder just written, which also cuts the lineage.
 The five tables are published concurrently, as are the report writes, so
 small tables do not wait behind the fact table.  Every step is idempotent,
 so a run stopped part way is finished by running the job again, in the same
-session or a new one.
+session or a new one.  Parquet folders and managed tables that already hold
+the right rows are kept, so a rerun writes only what is missing or wrong.
 
 ``session_reports`` enriches the tables lazily, exposes them to SQL under
 their source names and plans the seven session reports; nothing is written.
@@ -24,12 +25,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlytics.operators.enrich import enrich
+from matchlytics.operators.enrich import DERIVED_COLUMNS, enrich
 from matchlytics.plans.publish import (
     create_external_once,
+    folder_holds,
     publish_managed,
     refresh_table,
     run_concurrently,
+    table_holds,
     write_parquet,
 )
 from matchlytics.plans.report_sql import PUBLISHED_REPORTS, SESSION_REPORTS, run_reports
@@ -76,12 +79,18 @@ def publish_table(
     database: str,
     partition_by: list[str] | None = None,
 ) -> None:
-    """Write one enriched table to its three sinks (Parquet and managed copies optionally partitioned)."""
-    folder = parquet_folder(out_root, name)
-    write_parquet(enriched, folder, partition_by=partition_by)
-    publish_managed(
-        spark, spark.read.parquet(folder), managed_table(database, name), partition_by=partition_by
-    )
+    """Write one enriched table to its three sinks (Parquet and managed copies optionally partitioned).
+
+    Copies that an earlier run left with exactly these rows stay as they are.  Comparing them
+    moves far less data than enriching and writing the deliveries again.
+    """
+    folder, managed = parquet_folder(out_root, name), managed_table(database, name)
+    derived = {c: keys for c, keys in DERIVED_COLUMNS.items() if c in enriched.columns}
+    if partition_by or not folder_holds(spark, folder, enriched, derived):
+        write_parquet(enriched, folder, partition_by=partition_by)
+    rows = spark.read.parquet(folder)
+    if not table_holds(spark, managed, rows):
+        publish_managed(spark, rows, managed, partition_by=partition_by)
     stored = spark.sql(f"SELECT * FROM parquet.`{folder}`")
     create_external_once(spark, external_table(database, name), external_location(out_root, name), stored)
     refresh_table(spark, external_table(database, name))

@@ -27,6 +27,7 @@ Three sinks, each safe to rerun after a stop part way:
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,6 +78,51 @@ def write_parquet(
     writer.parquet(path)
 
 
+# ------------------------------------------------------------- equal contents
+
+
+def fingerprint(df: DataFrame) -> tuple:
+    """Row count and hash sum: equal for the same rows in any order, repeats included."""
+    hashes = F.xxhash64(*sorted(df.columns)).cast("decimal(38,0)")
+    return tuple(df.agg(F.count("*"), F.sum(hashes)).first())
+
+
+def same_rows(a: DataFrame, b: DataFrame, derived: Mapping[str, list[str]] | None = None) -> bool:
+    """Whether two tables with the same columns hold the same rows, repeats included.
+
+    ``derived`` maps a column to those that determine it.  It is compared together with them only, after
+    everything else, so a join that adds it moves a few columns, or none if the rest already differs.
+    """
+    derived = derived or {}
+    column_sets = [[c for c in a.columns if c not in derived], *([*keys, c] for c, keys in derived.items())]
+    return all(fingerprint(a.select(*names)) == fingerprint(b.select(*names)) for names in column_sets)
+
+
+def folder_holds(
+    spark: SparkSession, path: str, df: DataFrame, derived: Mapping[str, list[str]] | None = None
+) -> bool:
+    """Whether the Parquet folder at ``path``, not partitioned by columns, already holds exactly the rows of ``df``."""
+    if not has_data_files(spark, path) or not data_file_count(spark, path):
+        return False
+    try:
+        stored = spark.read.parquet(path)
+        return stored.dtypes == df.dtypes and same_rows(df, stored, derived)
+    except Exception:  # what can't be read or compared is to be written anew
+        return False
+
+
+def table_holds(spark: SparkSession, table: str, df: DataFrame) -> bool:
+    """Whether the catalog's ``table`` already has exactly the columns and rows of ``df``."""
+    if not spark.catalog.tableExists(table):
+        return False
+    try:
+        refresh_table(spark, table)
+        stored = spark.table(table)
+        return sorted(stored.dtypes) == sorted(df.dtypes) and same_rows(df, stored)
+    except Exception:  # what can't be read or compared is to be written anew
+        return False
+
+
 # ------------------------------------------------------------ managed tables
 
 

@@ -8,7 +8,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from matchlytics.operators.enrich import enrich_match
+from matchlytics.operators.enrich import enrich, enrich_match
 from matchlytics.plans import league as L
 from matchlytics.plans.publish import (
     create_external_once,
@@ -17,7 +17,7 @@ from matchlytics.plans.publish import (
     refresh_table,
     write_parquet,
 )
-from matchlytics.sources.tables import read_table
+from matchlytics.sources.tables import load_tables, read_table
 
 
 @pytest.fixture()
@@ -135,6 +135,30 @@ def test_publish_twice_converges(spark, sf0001, tmp_path):
     assert len(first) == 15
 
 
+def test_rerun_keeps_what_is_already_right(spark, sf0001, tmp_path):
+    database, folder = f"league_{uuid.uuid4().hex[:10]}", tmp_path / "parquet" / "ball_by_ball"
+    enriched = enrich(load_tables(spark, sf0001), as_of="2024-01-01").ball_by_ball
+    L.ensure_database(spark, database, str(tmp_path))
+
+    def publish(df):
+        L.publish_table(spark, "ball_by_ball", df, str(tmp_path), database)
+        managed = spark.table(L.managed_table(database, "ball_by_ball"))
+        assert sorted(map(str, managed.collect())) == sorted(map(str, df.collect()))
+        return sorted(os.listdir(folder)), sorted(managed.inputFiles())
+
+    first = publish(enriched)
+    assert publish(enriched) == first
+    # A wrong total alone, a repeated row and a broken file are all mended.
+    wrong = enriched.withColumn("running_total_runs", F.col("running_total_runs") + 1)
+    for df in (wrong, enriched, enriched.unionAll(enriched.limit(1)), enriched):
+        last, first = first, publish(df)
+        assert not set(last[0]) & set(first[0]) - {"_SUCCESS", "._SUCCESS.crc"} and not set(last[1]) & set(first[1])
+    for name in os.listdir(folder):
+        if name.endswith(".parquet"):
+            (folder / name).write_bytes(b"half a file")  # made up for this test
+    publish(enriched)
+
+
 def test_deduplicated_publish_removes_exact_copies(spark, sf001, tmp_path):
     out = {r.table_name: (r.rows_in, r.rows_out) for r in L.deduplicated_publish(spark, sf001, str(tmp_path)).collect()}
     b = read_table(spark, sf001, "ball_by_ball")
