@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from matchlytics.operators.enrich import enrich_ball_by_ball
-from matchlytics.plans.publish import has_data_files
+from matchlytics.operators.enrich import DERIVED_COLUMNS, enrich_ball_by_ball
+from matchlytics.plans.publish import has_data_files, same_rows
 from matchlytics.schemas import MATCHES
 from matchlytics.sources.csv_files import convert_cells, parse_lines
 
@@ -32,19 +32,14 @@ def season_deliveries(ball_by_ball: DataFrame, season: int) -> DataFrame:
     """The enriched deliveries of one season.
 
     Running totals need whole innings, so all deliveries of the season's matches are
-    enriched, including any that carry another season or none.
+    enriched, including any that carry another season or none.  The ids of one season's
+    matches are few, so they go to every task and no other season's deliveries are moved.
     """
     matches = ball_by_ball.where(F.col("season") == season).select("match_id").distinct()
-    whole = ball_by_ball.join(matches, "match_id", "left_semi").select(*ball_by_ball.columns)
+    whole = ball_by_ball.join(F.broadcast(matches), "match_id", "left_semi").select(*ball_by_ball.columns)
     return enrich_ball_by_ball(whole).where(F.col("season") == season)
 
 
-def _fingerprint(df: DataFrame) -> tuple:
-    """Row count and hash sum: equal for the same rows in any order, repeats included."""
-    hashes = F.xxhash64(*sorted(df.columns)).cast("decimal(38,0)")
-    return tuple(df.agg(F.count("*"), F.sum(hashes)).first())
-
-
 def refresh_season(spark: SparkSession, ball_by_ball: DataFrame, folder: str, season: int | None = None) -> bool:
     """Replace one season (the latest by default) in ``folder``, as :func:`publish_by_season` wrote it.
 
@@ -58,10 +53,9 @@ def refresh_season(spark: SparkSession, ball_by_ball: DataFrame, folder: str, se
             return False
     rows = season_deliveries(ball_by_ball, season)
     stored = spark.read.schema(rows.schema).parquet(folder).where(F.col("season") == season).select(*rows.columns)
-    wanted = _fingerprint(rows)
-    if wanted == _fingerprint(stored):
+    if same_rows(rows, stored, DERIVED_COLUMNS):
         return False
-    if wanted[0]:
+    if not rows.isEmpty():
         writer = rows.write.mode("overwrite").partitionBy("season")
         writer.option("partitionOverwriteMode", "dynamic").parquet(folder)
     else:  # every delivery was withdrawn: no rows would leave the old ones in place

@@ -68,6 +68,18 @@ def files(folder) -> dict[str, tuple]:
     return found
 
 
+def test_other_seasons_are_not_shuffled(spark):
+    deliveries = spark.createDataFrame([ball(1, 1, 1, 1, 2016, 1), ball(2, 1, 1, 1, 2017, 1)], BALL_BY_BALL)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables too large to broadcast
+    try:
+        rows = refresh.season_deliveries(deliveries, 2017)
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "LeftSemi" in plan and "SortMergeJoin [match_id" in plan
+        assert not [line for line in plan.splitlines() if "SortMergeJoin" in line and "LeftSemi" in line]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_refresh_touches_one_season_only(spark, tmp_path):
     folder = str(tmp_path / "deliveries")
     rows = [ball(m, i, o, b, season, b) for m, season in ((1, 2016), (2, 2017), (3, None)) for i in (1, 2) for o in (1, 2) for b in (1, 2)]
