@@ -190,12 +190,16 @@ def session_reports(
 
 
 def deduplicated_publish(spark: SparkSession, base: str, out_root: str) -> DataFrame:
-    """Write each source table with exact repeated rows removed; report rows in and out per table."""
+    """Write each source table with exact repeated rows removed; report rows in and out per table.
+
+    Few rows are copies, so rows are dealt out before they are compared.  Comparing them where they are read
+    as well would hold nearly all rows of a large file in memory, or spill them, and remove next to nothing.
+    """
     tables = load_tables(spark, base)
     summaries = []
     for name, df in tables.as_dict().items():
         folder = f"{out_root}/distinct/{name}"
-        write_parquet(df.dropDuplicates(), folder)
+        write_parquet(df.repartition(*df.columns).dropDuplicates(), folder)
         rows_in = df.agg(F.count(F.lit(1)).alias("rows_in"))
         rows_out = spark.read.parquet(folder).agg(F.count(F.lit(1)).alias("rows_out"))
         summaries.append(

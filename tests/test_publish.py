@@ -167,6 +167,15 @@ def test_deduplicated_publish_removes_exact_copies(spark, sf001, tmp_path):
     assert out["matches"] == (m.count(), m.select("match_sk").distinct().count())
 
 
+def test_rows_are_dealt_out_before_copies_are_sought(spark, sf0001, tmp_path, monkeypatch):
+    written = []
+    monkeypatch.setattr(L, "write_parquet", lambda df, folder: (written.append(df), write_parquet(df, folder)))
+    L.deduplicated_publish(spark, sf0001, str(tmp_path))
+    for df in written:
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange") == 1 and plan.rindex("HashAggregate") < plan.index("Exchange")
+
+
 def test_session_reports_equal_reports_over_published_tables(spark, sf0001, tmp_path):
     from matchlytics.plans.report_sql import SESSION_REPORTS, run_reports
 
