@@ -7,6 +7,7 @@ results move.  The number of parts is in the tables' names, so another number ma
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from functools import reduce
 
@@ -20,17 +21,23 @@ def aligned_table(database: str, name: str, parts: int) -> str:
     return f"{database}.{name}_by_match_{parts}"
 
 
-def publish_by_match(spark: SparkSession, tables: Mapping[str, DataFrame], database: str, parts: int = 200) -> None:
-    """Replace the managed tables of ``tables`` in ``database``, each divided by match into ``parts`` files.
+def publish_by_match(
+    spark: SparkSession, tables: Mapping[str, DataFrame], database: str, parts: int = 200, rows_per_file: int = 1_000_000
+) -> None:
+    """Replace the managed tables of ``tables`` in ``database``, each divided by match into ``parts`` parts.
 
-    Choose ``parts`` so that a part of the largest table has some hundred megabytes.
+    Choose ``parts`` so that a part of the largest table has some hundred megabytes.  A part with
+    more than about ``rows_per_file`` rows gets several files, each written by a task of its own, as a task
+    sorts its rows in memory.  All rows of a match are in one file.
     """
     for name, df in tables.items():
         table = aligned_table(database, name, parts)
         if not spark.catalog.tableExists(table):
             df.limit(0).write.format("parquet").bucketBy(parts, KEY).sortBy(KEY).saveAsTable(table)
-        # Spark deals rows to tasks as it deals them to parts, so each task writes one file.
-        df.repartition(parts, KEY).select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
+        # Spark deals rows to tasks as it deals them to parts.  With a multiple of the parts, each task still has
+        # rows of one part only, and writes one file.
+        files_per_part = max(1, math.ceil(df.count() / (parts * rows_per_file)))
+        df.repartition(parts * files_per_part, KEY).select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
 
 
 def match_parts(spark: SparkSession, names: Mapping[str, str], database: str, parts: int = 200) -> DataFrame:

@@ -62,6 +62,20 @@ def test_each_match_lies_in_one_part(spark, by_match):
         assert len(found) == len(balls | players) and {r.part for r in found} <= set(range(parts))
 
 
+def test_large_parts_are_written_by_several_tasks(spark, tmp_path):
+    database = f"t_{uuid.uuid4().hex[:10]}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{tmp_path}'")
+    rows = spark.range(3000).selectExpr("id % 300 AS match_id", "id AS ball")
+    aligned.publish_by_match(spark, {"balls": rows}, database, parts=3, rows_per_file=100)
+    stored = spark.table(aligned.aligned_table(database, "balls", 3))
+    files = Counter(r[0] for r in stored.select("_metadata.file_name").collect())
+    assert len(files) > 20 and max(files.values()) < 300
+    found = aligned.match_parts(spark, {"balls": "n"}, database, 3).collect()
+    assert sorted((r.match_id, r.n) for r in found) == [(m, 10) for m in range(300)]
+    aligned.publish_by_match(spark, {"balls": rows}, database, parts=3)
+    assert sorted(found) == sorted(aligned.match_parts(spark, {"balls": "n"}, database, 3).collect())
+
+
 def test_reports_do_not_move_the_deliveries(spark, by_match):
     tables, database = by_match
     stored = tables.replace(**{name: spark.table(aligned.aligned_table(database, name, 8)) for name in ("ball_by_ball", "player_match")})
