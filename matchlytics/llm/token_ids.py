@@ -3,7 +3,7 @@
 Byte-pair encoding never merges across the places where the tokenizer splits a
 text, so a word's ids do not depend on its neighbours.  Each Python worker
 therefore keeps the ids of words that it has met and asks the library only for
-new ones.  The cache is emptied when full, which changes speed, never ids.
+new ones.  When the cache is full, only the latest words stay, which changes speed, never ids.
 Texts whose spacing does not allow cutting at single blanks go to the library whole.
 """
 
@@ -11,16 +11,19 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from functools import lru_cache
 
 import numpy as np
 
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 300_000  # at about 150 bytes; as many older ones stay, in every worker, busy or idle
 ID_TYPE = np.dtype("<u4")
 
 
 # A word of Latin letters, then perhaps marks other than apostrophes: two pieces to any tokenizer here.
 _PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@[-`{-~]*)")
+# Two words with a line's end between them, where white space surrounds neither side of it.
+_LINES = re.compile(r"(\S+)\n(\S[^ ]*)")
 _SHOWN = [*range(33, 127), *range(161, 173), *range(174, 256)]
 
 
@@ -39,26 +42,35 @@ class _Irregular(Exception):
 class _Words(dict):
     """Word -> bytes of its ids; asks the tokenizer for words it has not met."""
 
-    def __init__(self, encode, piece, prefix: str, marks: _Words | None = None):
+    def __init__(self, encode, piece, prefix: str, lines: bool, unprefixed: _Words | None = None):
         super().__init__()
-        self.encode, self.piece, self.prefix = encode, piece, prefix
-        self.marks = self if marks is None else marks
+        self.encode, self.piece, self.prefix, self.lines = encode, piece, prefix, lines
+        self.unprefixed = self if unprefixed is None else unprefixed
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
-        if self.prefix and (not word or word[0].isspace()):
-            raise _Irregular
+        ids = self.older.get(word)
+        if ids is None:
+            ids = self.new(word)
         if len(self) >= CACHED_WORDS:
+            self.older = dict(self)
             self.clear()
-        plain = _PLAIN.fullmatch(word)
-        if not plain:
-            ids = self.encode(self.prefix + word)
-        elif plain[2]:
-            ids = self[plain[1]] + self.marks[plain[2]]
-        else:
-            ids = self.piece(self.prefix + word)
         self[word] = ids
         return ids
 
+    def new(self, word: str) -> bytes:
+        if word.isascii() and word.isalpha():  # most words; spares them the pattern
+            return self.piece(self.prefix + word)
+        if self.prefix and (not word or word[0].isspace()):
+            raise _Irregular
+        plain = _PLAIN.fullmatch(word)
+        if plain:
+            return self[plain[1]] + self.unprefixed[plain[2]] if plain[2] else self.piece(self.prefix + word)
+        lines = self.lines and _LINES.fullmatch(word)
+        if lines:
+            return self[lines[1]] + self.unprefixed["\n"] + self.unprefixed[lines[2]]
+        return self.encode(self.prefix + word)
+
 
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, special tokens as plain text."""
@@ -72,8 +84,11 @@ class TextEncoder:
         # A tokenizer with a normalizer here drops white space; the other keeps a blank with its word.
         self.drops_space = self.tokenizer.normalizer is not None
         self.letters = _byte_letters()
-        self.first = _Words(self._whole, self._piece, "")
-        self.later = self.first if self.drops_space else _Words(self._whole, self._piece, " ", self.first)
+        # Some tokenizers join a line's end to the marks before it.
+        apart = [piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str("a.\nb")]
+        lines = apart == ["a", ".", self.letters[ord("\n")], "b"]
+        self.first = _Words(self._whole, self._piece, "", lines)
+        self.later = self.first if self.drops_space else _Words(self._whole, self._piece, " ", lines, self.first)
 
     def _whole(self, text: str) -> bytes:
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
@@ -81,9 +96,13 @@ class TextEncoder:
 
     def _piece(self, word: str) -> bytes:
         """Ids of letters that the tokenizer would not split; skips its splitting step."""
-        lettered = (word.lower() if self.drops_space else word).encode()
-        tokens = self.tokenizer.model.tokenize("".join([self.letters[byte] for byte in lettered]))
-        return np.array([token.id for token in tokens], dtype=ID_TYPE).tobytes()
+        lettered = word.lower() if self.drops_space else word
+        if lettered.isascii():  # letters stand for themselves
+            lettered = lettered.replace(" ", self.letters[ord(" ")])
+        else:
+            lettered = "".join([self.letters[byte] for byte in lettered.encode()])
+        ids = [token.id for token in self.tokenizer.model.tokenize(lettered)]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str | None) -> bytes:
         """Ids of ``text`` as bytes; a missing text has none."""

@@ -18,7 +18,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchlytics.llm import components, decontamination, embedding_dedup, huffman, jaccard_join, line_dedup
-from matchlytics.llm import lm_scoring, packing, queries, sharding, token_files, toxicity, warc
+from matchlytics.llm import lm_scoring, packing, queries, sharding, token_files, token_ids, toxicity, warc
 from matchlytics.llm.storage import stored
 from matchlytics.llm.token_ids import encoder, tokenizer_path
 
@@ -238,6 +238,18 @@ def test_cached_words_give_the_tokenizers_ids():
         assert [t for t in odd if encode.encode(t) != encode._whole(t)] == []
 
 
+def test_a_full_cache_keeps_the_words_in_use(monkeypatch):
+    monkeypatch.setattr(token_ids, "CACHED_WORDS", 20)
+    encode = token_ids.TextEncoder(tokenizer_path("byte_bpe_50k.json"))
+    asked, piece = [], encode.later.piece
+    encode.later.piece = lambda word: asked.append(word) or piece(word)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    text = "x" + "".join(f" the {a}{b}.\nSo" for a in letters for b in letters)
+    assert encode.encode(text) == encode._whole(text)
+    assert asked.count(" the") == 1 and len(asked) > 600
+    assert len(encode.later) <= 20 and len(encode.later.older) <= 20
+
+
 def test_archive_round_trip_and_look_up(spark):
     rows = [(3, "http://a.example/x", "same"), (1, "http://b.a.example/", "same"), (2, None, None), (5, "not a [url", "")]
     rows += [(4, "http://a.example/x", "WARC/1.1\r\n\r\n é"), (4, "http://a.example/x", "WARC/1.1\r\n\r\n é"), (-6, "x", "neg")]
