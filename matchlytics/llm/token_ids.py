@@ -1,10 +1,10 @@
 """Token ids of whole texts, computed inside Spark tasks with the ``tokenizers`` library.
 
 Byte-pair encoding never merges across the places where the tokenizer splits a
-text, so a word's ids do not depend on its neighbours.  Each Python worker
-therefore keeps the ids of words that it has met and asks the library only for
-new ones.  When the cache is full, only the latest words stay, which changes speed, never ids.
-Texts whose spacing does not allow cutting at single blanks go to the library whole.
+text, so a word's ids do not depend on its neighbours.  Texts are cut at such places: around
+words of Latin letters, marks and white space.  Each Python worker keeps the ids of the pieces that it
+has met and asks the library only for new ones.  When the cache is full, only the latest
+pieces stay, which changes speed, never ids.
 """
 
 from __future__ import annotations
@@ -17,13 +17,28 @@ from functools import lru_cache
 import numpy as np
 
 CACHED_WORDS = 300_000  # at about 150 bytes; as many older ones stay, in every worker, busy or idle
+LONGEST_CACHED = 64  # characters; text without white space can be of any length
 ID_TYPE = np.dtype("<u4")
 
+_LETTERS, _MARKS = "A-Za-zÀ-ÖØ-öø-ÿ", "!-&(-/:-@[-`{-~"  # marks without the apostrophe, which can start "'s"
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"  # as tokenizers see it; \s has more
+_WORD = re.compile(f" ?[{_LETTERS}]+")
 
-# A word of Latin letters, then perhaps marks other than apostrophes: two pieces to any tokenizer here.
-_PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@[-`{-~]*)")
-# Two words with a line's end between them, where white space surrounds neither side of it.
-_LINES = re.compile(r"(\S+)\n(\S[^ ]*)")
+
+def _pieces(blank: str) -> str:
+    """Pattern of what any tokenizer here splits off: words, marks, and else all up to the next white space.
+
+    A word or marks count only before characters that surely end them.  ``blank`` matches one before a piece.
+    """
+    return (
+        rf"{blank}[{_LETTERS}]++(?![^\t\n\r -&(-~])|{blank}[{_MARKS}]++(?![^\t\n\r 0-9{_LETTERS}])|{blank}[^{_SPACE}]++"
+    )
+
+
+# Where white space has ids, the last of several blanks belongs to the next word.
+_SPACED = re.compile(rf"{_pieces(' ?')}|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]")
+_UNSPACED = re.compile(_pieces(""))
+_id_bytes = struct.Struct("<I").pack
 _SHOWN = [*range(33, 127), *range(161, 173), *range(174, 256)]
 
 
@@ -35,42 +50,26 @@ def _byte_letters() -> list[str]:
     return [letters[byte] for byte in range(256)]
 
 
-class _Irregular(Exception):
-    """The text cannot be cut at single blanks."""
-
-
 class _Words(dict):
-    """Word -> bytes of its ids; asks the tokenizer for words it has not met."""
+    """Piece of a text -> bytes of its ids; asks the tokenizer for those it has not met."""
 
-    def __init__(self, encode, piece, prefix: str, lines: bool, unprefixed: _Words | None = None):
+    def __init__(self, encode, piece):
         super().__init__()
-        self.encode, self.piece, self.prefix, self.lines = encode, piece, prefix, lines
-        self.unprefixed = self if unprefixed is None else unprefixed
+        self.encode, self.piece = encode, piece
         self.older: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
+        if len(word) > LONGEST_CACHED:
+            return self.encode(word)
         ids = self.older.get(word)
         if ids is None:
-            ids = self.new(word)
+            ids = self.piece(word) if _WORD.fullmatch(word) else self.encode(word)
         if len(self) >= CACHED_WORDS:
             self.older = dict(self)
             self.clear()
         self[word] = ids
         return ids
 
-    def new(self, word: str) -> bytes:
-        if word.isascii() and word.isalpha():  # most words; spares them the pattern
-            return self.piece(self.prefix + word)
-        if self.prefix and (not word or word[0].isspace()):
-            raise _Irregular
-        plain = _PLAIN.fullmatch(word)
-        if plain:
-            return self[plain[1]] + self.unprefixed[plain[2]] if plain[2] else self.piece(self.prefix + word)
-        lines = self.lines and _LINES.fullmatch(word)
-        if lines:
-            return self[lines[1]] + self.unprefixed["\n"] + self.unprefixed[lines[2]]
-        return self.encode(self.prefix + word)
-
 
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, special tokens as plain text."""
@@ -81,14 +80,12 @@ class TextEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.split = self.tokenizer.model.tokenize
         # A tokenizer with a normalizer here drops white space; the other keeps a blank with its word.
         self.drops_space = self.tokenizer.normalizer is not None
         self.letters = _byte_letters()
-        # Some tokenizers join a line's end to the marks before it.
-        apart = [piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str("a.\nb")]
-        lines = apart == ["a", ".", self.letters[ord("\n")], "b"]
-        self.first = _Words(self._whole, self._piece, "", lines)
-        self.later = self.first if self.drops_space else _Words(self._whole, self._piece, " ", lines, self.first)
+        self.cut = (_UNSPACED if self.drops_space else _SPACED).findall
+        self.later = _Words(self._whole, self._piece)  # kept for later texts
 
     def _whole(self, text: str) -> bytes:
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
@@ -98,25 +95,16 @@ class TextEncoder:
         """Ids of letters that the tokenizer would not split; skips its splitting step."""
         lettered = word.lower() if self.drops_space else word
         if lettered.isascii():  # letters stand for themselves
-            lettered = lettered.replace(" ", self.letters[ord(" ")])
+            lettered = lettered.replace(" ", self.letters[32])
         else:
-            lettered = "".join([self.letters[byte] for byte in lettered.encode()])
-        ids = [token.id for token in self.tokenizer.model.tokenize(lettered)]
-        return struct.pack(f"<{len(ids)}I", *ids)
+            lettered = lettered.encode().decode("latin-1").translate(self.letters)
+        return b"".join([_id_bytes(token.id) for token in self.split(lettered)])
 
     def encode(self, text: str | None) -> bytes:
         """Ids of ``text`` as bytes; a missing text has none."""
         if not text:
             return b""
-        if self.drops_space:
-            if any(c in text for c in "\x1c\x1d\x1e\x1f"):  # white space to Python only
-                return self._whole(text)
-            return b"".join(map(self.first.__getitem__, text.split()))
-        head, *rest = text.split(" ")
-        try:
-            return self.first[head] + b"".join(map(self.later.__getitem__, rest))
-        except _Irregular:
-            return self._whole(text)
+        return b"".join(map(self.later.__getitem__, self.cut(text)))
 
 
 @lru_cache(maxsize=2)

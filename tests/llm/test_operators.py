@@ -238,6 +238,20 @@ def test_cached_words_give_the_tokenizers_ids():
         assert [t for t in odd if encode.encode(t) != encode._whole(t)] == []
 
 
+def test_words_are_kept_without_the_marks_around_them():
+    alphabet = "ab 'é\n\t.,1 ßÉ\x1c\x85\xa0\u0338\u0301ж漢²ª<"
+    rng = random.Random(4)
+    odd = ["".join(rng.choices(alphabet, k=rng.randint(1, 12))) for _ in range(5000)]
+    marked = " ".join(f"word{a}{b} word\nword" for a in ".,;:!?" for b in "-)]}*$")
+    for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
+        encode = token_ids.TextEncoder(tokenizer_path(name))
+        assert encode.encode(marked) == encode._whole(marked)
+        assert sum("word" in piece for piece in encode.later) <= 2  # with a blank and without
+        unspaced = "漢字" * 500
+        assert encode.encode(unspaced) == encode._whole(unspaced) and unspaced not in encode.later
+        assert [t for t in odd if encode.encode(t) != encode._whole(t)] == []
+
+
 def test_a_full_cache_keeps_the_words_in_use(monkeypatch):
     monkeypatch.setattr(token_ids, "CACHED_WORDS", 20)
     encode = token_ids.TextEncoder(tokenizer_path("byte_bpe_50k.json"))
